@@ -112,3 +112,65 @@ def classify(
         reason.alias("reason"),
         field.alias("field"),
     )
+
+
+def typed_columns(schema: RecordSchema, kept: Column, header_rules: bool = False) -> list[Column]:
+    """Non-strict typed columns from an array holding exactly the schema's
+    fields (values that do not decode become null)."""
+    return [value.alias(name) for name, value, _ in _decoded(schema, kept, header_rules)]
+
+
+def schema_arrays(fields: DataFrame) -> DataFrame:
+    """Per feed, its resolved schema as parallel arrays (``_names``,
+    ``_types``, ``_optional``) and width ``_n``, from the output of
+    :func:`landfall.functions.avro_schema.schema_columns`."""
+    s = fields.groupBy("feed").agg(
+        F.array_sort(F.collect_list(F.struct("position", "name", "spark_type", "optional"))).alias("_s")
+    )
+    return s.select(
+        "feed",
+        F.col("_s.name").alias("_names"),
+        F.col("_s.spark_type").alias("_types"),
+        F.col("_s.optional").alias("_optional"),
+        F.size("_s").alias("_n"),
+    )
+
+
+def classify_by_row_schema(
+    df: DataFrame, fields_col: str, align_col: Column | None, header_rules: bool = False
+) -> DataFrame:
+    """Lenient typing when each row carries its own schema (columns from
+    :func:`schema_arrays`), so one pass serves feeds with different schemas.
+
+    Adds ``kept`` (the aligned fields, or all fields under header rules),
+    ``reason`` and ``field`` with the meanings of :func:`classify`.
+    ``align_col`` holds ``"left"`` or ``"right"`` per row; ``None`` means the
+    header rules (bind by position; empty or missing fields are null).
+    """
+    f, n = F.col(fields_col), F.col("_n")
+    if align_col is None:
+        kept = f
+    else:
+        kept = F.when(
+            F.size(f) >= n,
+            F.when(align_col == "left", F.slice(f, F.lit(1), n)).otherwise(F.slice(f, -n, n)),
+        )
+    staged = df.withColumn("kept", kept)
+
+    def bad(i):
+        t = F.get(F.col("kept"), i)
+        ty = F.get(F.col("_types"), i)
+        empty_ok = F.lit(True) if header_rules else (F.get(F.col("_optional"), i) & (ty != "string"))
+        empty = t.isNull() | (t == "")
+        return ~((empty_ok & empty) | dec.valid_as(t, ty))
+
+    idx = F.sequence(F.lit(0), n - 1)
+    first = F.get(F.filter(idx, bad), 0)
+    first_name = F.when(first.isNotNull(), F.get(F.col("_names"), first))
+    reason = (
+        F.when(f.isNull(), F.lit(MALFORMED))
+        .when(F.col("kept").isNull(), F.lit(TOO_NARROW))
+        .when(first_name.isNotNull(), F.lit(BAD_VALUE))
+    )
+    field = F.when(f.isNotNull() & F.col("kept").isNotNull(), first_name)
+    return staged.select(*df.columns, "kept", reason.alias("reason"), field.alias("field"))
