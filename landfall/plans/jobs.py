@@ -214,3 +214,18 @@ def ingest_headered(
     s = _schema(spark, schema)
     rows = read_headered(lines, s, delimiter)
     return ingest(rows, target, mode, num_files)
+
+
+def apply_schema_of(
+    rows: DataFrame,
+    schema: str | RecordSchema,
+    text_col: str = "line",
+    align: str = "left",
+    delimiter: str = "|",
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Split ``text_col`` of every row and decode the first (``align="left"``)
+    or last N fields strictly by ``schema``."""
+    s = _schema(rows.sparkSession, schema)
+    parsed = with_fields(rows, text_col, "fields", delimiter)
+    return apply_schema(parsed, s, align_side=align, keep=keep, text_col=text_col)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_specs", "feed_lines", "feed_files", "deliveries")
+TABLES = ("feed_specs", "feed_lines", "feed_files", "deliveries", "events", "customer", "orders", "documents", "lineitem")
 
 
 def data_dir(scale: str) -> str:
