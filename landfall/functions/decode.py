@@ -48,8 +48,9 @@ def _integer(text: Column, spark_type: str) -> tuple[Column, Column]:
 
 
 def _floating(text: Column, spark_type: str) -> tuple[Column, Column]:
-    core = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    value = F.when(text.rlike(DECIMAL_TEXT), core.try_cast(spark_type))
+    # One regex evaluation: the extract is empty exactly when there is no match.
+    core = F.nullif(F.regexp_extract(text, DECIMAL_TEXT, 1), F.lit(""))
+    value = core.try_cast(spark_type)
     return value, value.isNotNull()
 
 

@@ -50,10 +50,21 @@ def record_token_pattern(delimiter: str = "|") -> str:
 
 
 def raw_field_tokens(line: Column, delimiter: str = "|") -> Column:
-    """Raw (still quoted) field tokens of ``line``; see :func:`fields_from_tokens`."""
-    return F.regexp_extract_all(
+    """Raw (still quoted) field tokens of ``line``; see :func:`fields_from_tokens`.
+
+    A line without any quote character is a plain delimiter split (every
+    field unquoted and literal), which skips the quote-aware pattern.
+    """
+    quoted = F.regexp_extract_all(
         F.concat(line, F.lit(delimiter)), F.lit(field_token_pattern(delimiter)), 1
     )
+    plain = F.split(line, re.escape(delimiter), -1)
+    return F.when(line.contains(QUOTE), quoted).otherwise(plain)
+
+
+def unquote(token: Column) -> Column:
+    """The value of one raw field token (scalar; runs in generated code)."""
+    return _unquote(token)
 
 
 def _unquote(token: Column) -> Column:
@@ -64,6 +75,11 @@ def _unquote(token: Column) -> Column:
     )
 
 
+def checked_tokens(line: Column, tokens: Column, delimiter: str = "|") -> Column:
+    """The raw tokens when they cover the whole line, else null (malformed)."""
+    return F.when(F.array_join(tokens, delimiter) == line, tokens)
+
+
 def fields_from_tokens(line: Column, tokens: Column, delimiter: str = "|") -> Column:
     """Field values from raw tokens; null when the tokens do not cover the
     whole line (the line is malformed)."""

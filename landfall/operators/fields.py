@@ -25,6 +25,21 @@ def with_fields(
     )
 
 
+def with_tokens(
+    df: DataFrame, line_col: str = "line", out: str = "tokens", delimiter: str = "|"
+) -> DataFrame:
+    """Add ``out``: the raw (still quoted) field tokens of ``line_col``, null
+    when the line is malformed.  Typed loads unquote only the fields they
+    keep, with scalar expressions, so the whole path stays in generated
+    code."""
+    tok = "__tokens"
+    line = F.col(line_col)
+    return df.withColumn(tok, text.raw_field_tokens(line, delimiter)).select(
+        *[c for c in df.columns if c != out],
+        text.checked_tokens(line, F.col(tok), delimiter).alias(out),
+    )
+
+
 def keep_last(fields: Column, n: int) -> Column:
     """The last ``n`` fields when there are at least ``n``, else null."""
     return F.when(F.size(fields) >= n, F.slice(fields, -n, n))

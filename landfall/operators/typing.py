@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import decode as dec
 from landfall.functions.avro_schema import RecordSchema
+from landfall.functions.text import unquote
 from landfall.operators.fields import align
 
 MALFORMED = "malformed"
@@ -23,19 +24,37 @@ def _message(what: str, source: Column, text: Column) -> Column:
     )
 
 
-def _decoded(schema: RecordSchema, kept: Column, by_position: bool):
-    """(name, value, valid) per schema field.  ``by_position`` is the header
+def _decoders(schema: RecordSchema, by_position: bool):
+    """Per schema field: (name, decode function of the field text, whether an
+    empty or missing text is a valid null).  ``by_position`` is the header
     rule: every empty or missing field is null."""
     out = []
-    for i, f in enumerate(schema.fields):
+    for f in schema.fields:
+        null_ok = by_position or (f.optional and f.spark_type != "string")
+        if by_position or f.optional:
+            fn = lambda t, ty=f.spark_type, n=null_ok: dec.decode(t, ty, empty_as_null=n)[0]
+        else:
+            fn = lambda t, ty=f.spark_type: dec.decode(t, ty)[0]
+        out.append((f.name, fn, f.spark_type, null_ok))
+    return out
+
+
+def _decoded(schema: RecordSchema, kept: Column, by_position: bool, raw: bool = False):
+    """(name, value, valid) per schema field, as single expressions (used
+    where each field is referenced once)."""
+    out = []
+    for i, (name, fn, ty, null_ok) in enumerate(_decoders(schema, by_position)):
         text = F.get(kept, i)
-        if by_position:
-            value, valid = dec.decode(text, f.spark_type, empty_as_null=True)
-        elif f.optional:
-            value, valid = dec.decode_union(text, f.spark_type)
+        if raw:
+            text = unquote(text)
+        value = fn(text)
+        if ty in ("string", "boolean"):
+            valid = F.lit(True)
         else:
-            value, valid = dec.decode(text, f.spark_type)
-        out.append((f.name, value, valid))
+            valid = value.isNotNull()
+            if null_ok:
+                valid = valid | text.isNull() | (text == "")
+        out.append((name, value, valid))
     return out
 
 
@@ -48,20 +67,26 @@ def _kept_fields(fields: Column, schema: RecordSchema, align_side: str | None) -
 def apply_schema(
     df: DataFrame,
     schema: RecordSchema,
-    fields_col: str = "fields",
+    fields_col: str = "tokens",
     align_side: str | None = "right",
     keep: list[str] | None = None,
     source_col: str = "path",
     text_col: str = "line",
+    raw: bool = True,
 ) -> DataFrame:
     """Strictly typed rows: ``keep`` columns then one column per schema field.
 
-    ``align_side`` ``"right"`` keeps each row's last N fields and ``"left"``
-    its first N; both need at least N fields.  ``None`` binds fields by
-    position with the header rules: missing trailing fields and empty fields
-    are null, extra fields are ignored.  A malformed row (null fields), a row
-    too narrow, or a value that does not decode fails the job with a message
-    naming the source file and the text.
+    ``fields_col`` holds raw field tokens (``raw=True``, from
+    :func:`landfall.operators.fields.with_tokens`; only kept fields are
+    unquoted) or unquoted fields.  ``align_side`` ``"right"`` keeps each
+    row's last N fields and ``"left"`` its first N; both need at least N
+    fields.  ``None`` binds fields by position with the header rules: missing
+    trailing fields and empty fields are null, extra fields are ignored.  A
+    malformed row (null fields), a row too narrow, or a value that does not
+    decode fails the job with a message naming the source file and the text.
+
+    The work is staged in projections so each field is unquoted once and
+    decoded once; the checks then only test the decoded values.
     """
     keep = keep or []
     f = F.col(fields_col)
@@ -73,10 +98,25 @@ def apply_schema(
         )
     checked = checked.otherwise(_kept_fields(f, schema, align_side))
     staged = df.select(*keep, src.alias("__src"), txt.alias("__txt"), checked.alias("__kept"))
+    decs = _decoders(schema, align_side is None)
+    texts = []
+    for i in range(len(decs)):
+        t = F.get(F.col("__kept"), i)
+        texts.append((unquote(t) if raw else t).alias(f"__t{i}"))
+    staged = staged.select(*keep, "__src", "__txt", *texts)
+    values = [fn(F.col(f"__t{i}")).alias(f"__v{i}") for i, (_, fn, _, _) in enumerate(decs)]
+    staged = staged.select(*keep, "__src", "__txt", *[f"__t{i}" for i in range(len(decs))], *values)
     cols = []
-    for name, value, valid in _decoded(schema, F.col("__kept"), align_side is None):
+    for i, (name, _, ty, null_ok) in enumerate(decs):
+        v, t = F.col(f"__v{i}"), F.col(f"__t{i}")
+        if ty in ("string", "boolean"):
+            cols.append(v.alias(name))
+            continue
+        ok = v.isNotNull()
+        if null_ok:
+            ok = ok | t.isNull() | (t == "")
         msg = _message(f"bad {name} value", F.col("__src"), F.col("__txt"))
-        cols.append(dec.strict(value, valid, msg).alias(name))
+        cols.append(dec.strict(v, ok, msg).alias(name))
     return staged.select(*keep, *cols)
 
 
@@ -85,6 +125,7 @@ def classify(
     schema: RecordSchema,
     fields_col: str = "fields",
     align_side: str | None = "right",
+    raw: bool = False,
 ) -> DataFrame:
     """Lenient typing: every input column, one typed column per schema field
     (null when it does not decode) and ``reason``/``field`` saying why a row
@@ -96,7 +137,7 @@ def classify(
     """
     f = F.col(fields_col)
     staged = df.withColumn("__kept", _kept_fields(f, schema, align_side))
-    decoded = _decoded(schema, F.col("__kept"), align_side is None)
+    decoded = _decoded(schema, F.col("__kept"), align_side is None, raw)
     first_bad = F.lit(None).cast("string")
     for name, _, valid in reversed(decoded):
         first_bad = F.when(~valid, F.lit(name)).otherwise(first_bad)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.avro_schema import RecordSchema, resolve_schema
 from landfall.operators import header, markers, records, trim
-from landfall.operators.fields import with_fields
+from landfall.operators.fields import with_tokens
 from landfall.operators.typing import apply_schema
 from landfall.sources.avro import WriteResult, write_avro
 
@@ -43,7 +43,7 @@ def read_marked(
     """
     s = _schema(lines.sparkSession, schema)
     detail = markers.drop_marked(lines, header_prefix, trailer_prefix, line_col)
-    parsed = with_fields(detail, line_col, "fields", delimiter)
+    parsed = with_tokens(detail, line_col, "tokens", delimiter)
     return apply_schema(parsed, s, align_side="right", keep=keep, text_col=line_col)
 
 
@@ -67,7 +67,7 @@ def read_marked_records(
     )
     recs = cut.select("path", F.explode("records").alias("record"))
     detail = markers.drop_marked(recs, header_prefix, trailer_prefix, "record")
-    parsed = with_fields(detail, "record", "fields", delimiter)
+    parsed = with_tokens(detail, "record", "tokens", delimiter)
     return apply_schema(parsed, s, align_side="right", keep=keep, text_col="record")
 
 
@@ -104,7 +104,7 @@ def read_positional(
         F.posexplode("records").alias("pos", "record"),
     )
     kept = trim.trim_records(recs, h, t, short_file)
-    parsed = with_fields(kept, "record", "fields", delimiter)
+    parsed = with_tokens(kept, "record", "tokens", delimiter)
     return apply_schema(parsed, s, align_side=align, keep=keep, text_col="record")
 
 
@@ -124,7 +124,7 @@ def read_positional_lines(
     trim.check_counts(h, t, short_file)
     s = _schema(lines.sparkSession, schema)
     kept = trim.trim_lines(lines, h, t, short_file)
-    parsed = with_fields(kept, "line", "fields", delimiter)
+    parsed = with_tokens(kept, "line", "tokens", delimiter)
     return apply_schema(parsed, s, align_side=align, keep=keep)
 
 
@@ -133,13 +133,14 @@ def read_headered(
     schema: str | RecordSchema,
     delimiter: str = "|",
     keep: list[str] | None = None,
+    order_col: str = "byte_offset",
 ) -> DataFrame:
     """Header layout: each file loses its first non-blank line; blank lines
     are skipped; fields bind to the schema by position, short rows are padded
     with nulls, extra fields ignored, and empty fields are null."""
     s = _schema(lines.sparkSession, schema)
-    data = header.skip_header(lines)
-    parsed = with_fields(data, "line", "fields", delimiter)
+    data = header.skip_header(lines, order_col=order_col)
+    parsed = with_tokens(data, "line", "tokens", delimiter)
     return apply_schema(parsed, s, align_side=None, keep=keep)
 
 
@@ -227,5 +228,5 @@ def apply_schema_of(
     """Split ``text_col`` of every row and decode the first (``align="left"``)
     or last N fields strictly by ``schema``."""
     s = _schema(rows.sparkSession, schema)
-    parsed = with_fields(rows, text_col, "fields", delimiter)
+    parsed = with_tokens(rows, text_col, "tokens", delimiter)
     return apply_schema(parsed, s, align_side=align, keep=keep, text_col=text_col)

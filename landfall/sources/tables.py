@@ -17,6 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks
+    than that (a table stored as a few large row groups).
+
+    Parsing and decoding are CPU-bound and row-local, so a table read by
+    three tasks would use three cores.  When the scan already has at least
+    as many partitions as the default parallelism (any large input), the
+    plan is left alone and no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -31,12 +46,12 @@ def feed_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     df = read_table(spark, folder, "feed_lines")
-    return df if feed is None else df.where(df.feed == feed)
+    return spread(df if feed is None else df.where(df.feed == feed))
 
 
 def feed_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     df = read_table(spark, folder, "feed_files")
-    return df if feed is None else df.where(df.feed == feed)
+    return spread(df if feed is None else df.where(df.feed == feed))
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:

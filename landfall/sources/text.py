@@ -29,3 +29,11 @@ def scan_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """``path, content`` with each file's whole text (empty files give no row)."""
     df = spark.read.text(_paths(paths), wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def scan_text_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``path, line_no, line`` with each line's 0-based position in its file
+    (files are read whole; lines end at LF, CRLF or CR)."""
+    from landfall.operators.records import scan_lines
+
+    return scan_lines(scan_text_files(spark, paths))
