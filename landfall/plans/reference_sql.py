@@ -240,7 +240,8 @@ def _typed_positional_files(feed: str, short_file: str = "keep") -> str:
     return f"""WITH {EXPLODED},
 kept AS (
   SELECT r.*, {split_sql('r.record')} AS f0, s.align
-  FROM records r JOIN feed_specs s ON r.feed = s.feed
+  FROM records r JOIN (SELECT feed, align, coalesce(header_lines, 0) AS header_lines,
+                              coalesce(trailer_lines, 0) AS trailer_lines FROM feed_specs) s ON r.feed = s.feed
   WHERE r.feed = '{feed}' AND ({keep}(r.pos >= s.header_lines AND r.pos < r.n - s.trailer_lines
         AND s.header_lines + s.trailer_lines < r.n))),
 al AS (SELECT CASE WHEN align = 'right' THEN list_slice(f0, len(f0) - 6, len(f0)) ELSE list_slice(f0, 1, 7) END AS f
@@ -255,7 +256,8 @@ def _typed_positional_lines(feed: str, short_file: str = "keep") -> str:
          count(*) OVER (PARTITION BY path) AS n
   FROM feed_lines l WHERE feed = '{feed}'),
 kept AS (
-  SELECT {split_sql('r.line')} AS f0, s.align FROM r JOIN feed_specs s ON r.feed = s.feed
+  SELECT {split_sql('r.line')} AS f0, s.align FROM r JOIN (SELECT feed, align, coalesce(header_lines, 0) AS header_lines,
+                              coalesce(trailer_lines, 0) AS trailer_lines FROM feed_specs) s ON r.feed = s.feed
   WHERE {keep}(r.pos >= s.header_lines AND r.pos < r.n - s.trailer_lines
         AND s.header_lines + s.trailer_lines < r.n)),
 al AS (SELECT CASE WHEN align = 'right' THEN list_slice(f0, len(f0) - 6, len(f0)) ELSE list_slice(f0, 1, 7) END AS f
@@ -327,3 +329,190 @@ BY_JOB = {
     "incremental_ingest_deliveries": _DELIVERED_DETAIL,
     "reload_redelivered_files": _DELIVERED_DETAIL,
 }
+
+
+def _tname(x: str) -> str:
+    return f"(CASE WHEN json_type({x}) = 'OBJECT' THEN json_extract_string({x}, '$.type') ELSE json_extract_string({x}, '$') END)"
+
+
+_B0 = _tname("json_extract(t, '$[0]')")
+_B1 = _tname("json_extract(t, '$[1]')")
+_RESOLVED = (
+    f"(CASE WHEN json_type(t) = 'ARRAY' THEN (CASE WHEN json_array_length(t) >= 2 AND "
+    f"{_B1} <> 'null' THEN {_B1} ELSE {_B0} END) ELSE {_tname('t')} END)"
+)
+
+SCHEMA_FIELDS_CTE = f"""sf0 AS (
+  SELECT feed, layout, store, fld, CAST(pos - 1 AS INTEGER) AS position
+  FROM (SELECT feed, layout, store, unnest(json_extract(schema_json, '$.fields[*]')) AS fld,
+               generate_subscripts(json_extract(schema_json, '$.fields[*]'), 1) AS pos FROM feed_specs)),
+sf1 AS (SELECT feed, layout, store, position, json_extract_string(fld, '$.name') AS name,
+               json_extract(fld, '$.type') AS t FROM sf0),
+schema_fields AS (
+  SELECT feed, layout, store, position, name, json_type(t) = 'ARRAY' AS optional,
+         CASE {_RESOLVED} WHEN 'string' THEN 'string' WHEN 'int' THEN 'int' WHEN 'long' THEN 'bigint'
+              WHEN 'boolean' THEN 'boolean' WHEN 'float' THEN 'float' WHEN 'double' THEN 'double' END AS spark_type
+  FROM sf1),
+catalog AS (
+  SELECT s.feed, count(f.name) > 0 AND count(f.name) = count(f.spark_type) AS supported,
+         CAST(count(f.name) AS INTEGER) AS n,
+         arg_min(f.name, f.position) FILTER (WHERE f.spark_type IS NULL) AS reason
+  FROM feed_specs s LEFT JOIN schema_fields f USING (feed) GROUP BY s.feed)"""
+
+CHECK_CATALOG_SCHEMAS = f"""WITH {SCHEMA_FIELDS_CTE}
+SELECT feed, supported, CASE WHEN supported THEN n END AS field_count,
+       CASE WHEN NOT supported THEN coalesce(reason, '<record>') END AS reason
+FROM catalog"""
+
+SCHEMA_FIELDS = f"""WITH {SCHEMA_FIELDS_CTE}
+SELECT feed, position, name, spark_type, true AS nullable
+FROM schema_fields WHERE feed IN (SELECT feed FROM catalog WHERE supported)"""
+
+_DECLARED = lambda tr: (
+    f"(CASE WHEN regexp_matches(list_extract({split_sql(tr)}, len({split_sql(tr)})), '^[0-9]+$') "
+    f"THEN TRY_CAST(list_extract({split_sql(tr)}, len({split_sql(tr)})) AS BIGINT) END)"
+)
+
+
+def _verdict(trailer: str, declared: str, actual: str, cut_ok: str) -> str:
+    return (
+        f"CASE WHEN NOT {cut_ok} THEN 'unreadable' WHEN {trailer} IS NULL THEN 'missing' "
+        f"WHEN {declared} IS NULL THEN 'unreadable' WHEN {declared} = {actual} THEN 'ok' ELSE 'mismatch' END"
+    )
+
+
+CHECK_TRAILER_COUNTS = f"""WITH m AS (
+  SELECT l.path, l.feed,
+         arg_max(l.line, l.byte_offset) FILTER (WHERE starts_with(l.line, s.trailer_prefix)) AS trailer,
+         count(*) FILTER (WHERE NOT coalesce(starts_with(l.line, s.header_prefix), false)
+                            AND NOT coalesce(starts_with(l.line, s.trailer_prefix), false)) AS actual
+  FROM feed_lines l JOIN feed_specs s ON l.feed = s.feed AND s.layout = 'marker' GROUP BY l.path, l.feed),
+md AS (SELECT *, {_DECLARED('trailer')} AS declared FROM m),
+pl AS (
+  SELECT l.path, l.feed, coalesce(any_value(s.header_lines), 0) AS h, any_value(s.trailer_lines) AS t,
+         arg_max(l.line, l.byte_offset) AS trailer, count(*) AS n
+  FROM feed_lines l JOIN feed_specs s ON l.feed = s.feed AND s.layout = 'positional'
+       AND s.store = 'feed_lines' AND s.trailer_lines >= 1 GROUP BY l.path, l.feed),
+pf0 AS (
+  SELECT f.path, f.feed, coalesce(s.header_lines, 0) AS h, s.trailer_lines AS t, {records_sql('f.content')} AS recs
+  FROM feed_files f JOIN feed_specs s ON f.feed = s.feed AND s.layout = 'positional'
+       AND s.store = 'feed_files' AND s.trailer_lines >= 1),
+pf AS (SELECT path, feed, h, t, recs IS NOT NULL AS ok, len(recs) AS n,
+              CASE WHEN len(recs) >= 1 THEN recs[len(recs)] END AS trailer FROM pf0),
+p AS (
+  SELECT path, feed, h, t, true AS ok, n, trailer FROM pl UNION ALL SELECT * FROM pf),
+pd AS (SELECT *, CASE WHEN ok THEN CAST(CASE WHEN n > h + t THEN n - h - t ELSE 0 END AS BIGINT) END AS actual,
+              CASE WHEN ok THEN {_DECLARED('trailer')} END AS declared FROM p)
+SELECT path, feed, declared, CAST(actual AS BIGINT) AS actual, {_verdict('trailer', 'declared', 'actual', 'true')} AS status FROM md
+UNION ALL
+SELECT path, feed, declared, actual, {_verdict('trailer', 'declared', 'actual', 'ok')} AS status FROM pd"""
+
+
+def _valid_sql(t: str, ty: str) -> str:
+    return {
+        "int": f"{int_sql(t)} IS NOT NULL",
+        "bigint": f"{int_sql(t, 'BIGINT')} IS NOT NULL",
+        "double": f"{num_sql(t)} IS NOT NULL",
+        "float": f"{num_sql(t, 'FLOAT')} IS NOT NULL",
+    }.get(ty, "true")
+
+
+def _valid_by_type(t: str, ty: str) -> str:
+    return (
+        f"(CASE {ty} WHEN 'int' THEN {_valid_sql(t, 'int')} WHEN 'bigint' THEN {_valid_sql(t, 'bigint')} "
+        f"WHEN 'double' THEN {_valid_sql(t, 'double')} WHEN 'float' THEN {_valid_sql(t, 'float')} ELSE true END)"
+    )
+
+
+DECODE_ERROR_COUNTS = f"""WITH {SCHEMA_FIELDS_CTE}, {_HEADER_PARSED},
+fl AS (SELECT feed, position, name, spark_type FROM schema_fields
+       WHERE layout = 'header' AND feed IN (SELECT feed FROM catalog WHERE supported)),
+per AS (SELECT fl.feed, fl.name AS field, fl.spark_type, hp.f[fl.position + 1] AS t
+        FROM hp JOIN fl ON hp.feed = fl.feed WHERE hp.f IS NOT NULL),
+counts AS (SELECT feed, field, count(*) FILTER (WHERE t <> '') AS present,
+                  count(*) FILTER (WHERE t <> '' AND NOT {_valid_by_type('t', 'spark_type')}) AS invalid
+           FROM per GROUP BY feed, field)
+SELECT fl.feed, fl.name AS field, CAST(coalesce(c.present, 0) AS BIGINT) AS present,
+       CAST(coalesce(c.invalid, 0) AS BIGINT) AS invalid
+FROM fl LEFT JOIN counts c ON fl.feed = c.feed AND fl.name = c.field"""
+
+_METER = ["device_id", "seq", "reading", "ratio", "ok", "battery", "site", "note"]
+
+SCAN_DELIMITED = f"""WITH {_HEADER_PARSED}
+SELECT path, byte_offset, {", ".join(f"NULLIF(f[{i + 1}], '') AS {n}" for i, n in enumerate(_METER))}
+FROM hp"""
+
+
+def _first_bad(checks: list[tuple[str, str]]) -> str:
+    """CASE naming the first field whose check fails."""
+    whens = " ".join(f"WHEN NOT ({c}) THEN '{n}'" for n, c in checks)
+    return f"(CASE {whens} END)"
+
+
+_POST_CHECKS = [("posted_s", _valid_sql("list_extract(f, len(f))", "bigint"))]
+
+QUARANTINE_MARKED = f"""WITH {SCHEMA_FIELDS_CTE}, {_MARKER_PARSED},
+c AS (SELECT path, byte_offset, feed, line,
+             CASE WHEN f IS NULL THEN 'malformed' WHEN len(f) < 3 THEN 'too_narrow'
+                  WHEN {_first_bad(_POST_CHECKS)} IS NOT NULL THEN 'bad_value' END AS reason,
+             CASE WHEN f IS NOT NULL AND len(f) >= 3 THEN {_first_bad(_POST_CHECKS)} END AS field
+      FROM mp WHERE feed IN (SELECT feed FROM catalog WHERE supported))
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+_E = lambda i: f"NULLIF(f[{i}], '')"
+_METER_CHECKS = [
+    ("device_id", f"{_E(1)} IS NULL OR {_valid_sql(_E(1), 'bigint')}"),
+    ("seq", f"{_E(2)} IS NULL OR {_valid_sql(_E(2), 'int')}"),
+    ("reading", f"{_E(3)} IS NULL OR {_valid_sql(_E(3), 'double')}"),
+    ("ratio", f"{_E(4)} IS NULL OR {_valid_sql(_E(4), 'float')}"),
+    ("battery", f"{_E(6)} IS NULL OR {_valid_sql(_E(6), 'int')}"),
+]
+
+QUARANTINE_HEADERED = f"""WITH {_HEADER_PARSED},
+c AS (SELECT path, byte_offset, feed, line,
+             CASE WHEN f IS NULL THEN 'malformed' WHEN {_first_bad(_METER_CHECKS)} IS NOT NULL THEN 'bad_value' END AS reason,
+             CASE WHEN f IS NOT NULL THEN {_first_bad(_METER_CHECKS)} END AS field
+      FROM hp)
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+_K = lambda i: f"k[{i}]"
+_ORDER_CHECKS = [
+    ("order_key", _valid_sql(_K(1), "bigint")),
+    ("total", _valid_sql(_K(3), "double")),
+    ("units", _valid_sql(_K(4), "int")),
+    ("promo", f"{_K(6)} = '' OR {_valid_sql(_K(6), 'bigint')}"),
+]
+
+QUARANTINE_POSITIONAL = f"""WITH {SCHEMA_FIELDS_CTE},
+ff AS (SELECT f.path, f.feed, f.content, coalesce(s.header_lines, 0) AS h, coalesce(s.trailer_lines, 0) AS t, s.align
+       FROM feed_files f JOIN feed_specs s ON f.feed = s.feed AND s.layout = 'positional' AND s.store = 'feed_files'
+       WHERE s.feed IN (SELECT feed FROM catalog WHERE supported)),
+cut AS (SELECT path, feed, h, t, align, {records_sql('content')} AS recs FROM ff),
+recs AS (SELECT path, feed, h, t, align, CAST(len(recs) AS BIGINT) AS n, CAST(i - 1 AS BIGINT) AS pos, recs[i] AS record
+         FROM cut, range(1, len(recs) + 1) r(i) WHERE recs IS NOT NULL),
+kept AS (SELECT *, {split_sql('record')} AS f FROM recs WHERE h + t >= n OR (pos >= h AND pos < n - t)),
+al AS (SELECT *, CASE WHEN f IS NULL OR len(f) < 7 THEN NULL
+                      WHEN align = 'right' THEN list_slice(f, len(f) - 6, len(f)) ELSE list_slice(f, 1, 7) END AS k
+       FROM kept),
+c AS (SELECT path, pos, feed, record,
+             CASE WHEN f IS NULL THEN 'malformed' WHEN len(f) < 7 THEN 'too_narrow'
+                  WHEN {_first_bad(_ORDER_CHECKS)} IS NOT NULL THEN 'bad_value' END AS reason,
+             CASE WHEN k IS NOT NULL THEN {_first_bad(_ORDER_CHECKS)} END AS field
+      FROM al)
+SELECT * FROM c WHERE reason IS NOT NULL
+UNION ALL
+SELECT path, CAST(NULL AS BIGINT), feed, CAST(NULL AS VARCHAR), 'unreadable_file', CAST(NULL AS VARCHAR)
+FROM cut WHERE recs IS NULL"""
+
+BY_JOB.update({
+    "check_catalog_schemas": CHECK_CATALOG_SCHEMAS,
+    "schema_fields": SCHEMA_FIELDS,
+    "check_trailer_counts": CHECK_TRAILER_COUNTS,
+    "stream_trailer_check": CHECK_TRAILER_COUNTS,
+    "decode_error_counts": DECODE_ERROR_COUNTS,
+    "scan_delimited": SCAN_DELIMITED,
+    "quarantine_marked_records": QUARANTINE_MARKED,
+    "stream_quarantine_marked": QUARANTINE_MARKED,
+    "quarantine_headered_records": QUARANTINE_HEADERED,
+    "quarantine_positional_records": QUARANTINE_POSITIONAL,
+})
