@@ -440,3 +440,7 @@ def stream_trailer_check(spark: SparkSession, folder: str) -> DataFrame:
     return sjobs.stream_trailer_check(
         lines, files, tables.feed_specs(spark, folder), f"{run}/verdicts", f"{run}/checkpoint"
     )
+
+
+def header_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.header_schema_check(tables.feed_lines(spark, folder), tables.feed_specs(spark, folder))

@@ -516,3 +516,17 @@ BY_JOB.update({
     "quarantine_headered_records": QUARANTINE_HEADERED,
     "quarantine_positional_records": QUARANTINE_POSITIONAL,
 })
+
+HEADER_SCHEMA_CHECK = f"""WITH {SCHEMA_FIELDS_CTE},
+names AS (SELECT feed, list(lower(name) ORDER BY position) AS nm FROM schema_fields
+          WHERE layout = 'header' AND feed IN (SELECT feed FROM catalog WHERE supported) GROUP BY feed),
+nb AS (SELECT l.* FROM feed_lines l JOIN names USING (feed)
+       WHERE NOT regexp_matches(l.line, '^[ \\t\\n\\x0B\\f\\r]*$')),
+hd AS (SELECT path, feed, line FROM nb QUALIFY byte_offset = min(byte_offset) OVER (PARTITION BY path)),
+hs AS (SELECT hd.path, hd.feed, {split_sql('hd.line')} AS header, names.nm FROM hd JOIN names USING (feed)),
+cmp AS (SELECT path, feed, header,
+               list_position(list_transform(range(1, greatest(len(coalesce(header, [])), len(nm)) + 1),
+                             lambda i: coalesce(lower(trim(header[i])) = nm[i], false)), false) - 1 AS mm
+        FROM hs)
+SELECT path, feed, header, mm IS NULL AS matches, CAST(mm AS INTEGER) AS first_mismatch FROM cmp"""
+BY_JOB["header_schema_check"] = HEADER_SCHEMA_CHECK

@@ -324,3 +324,41 @@ def late_deliveries(deliveries: DataFrame, lag_days: int = 2) -> DataFrame:
         "path", "feed", "business_date", "first_arrived_at",
         F.floor(since / day_us).cast("int").alias("days_late"),
     )
+
+
+def header_schema_check(lines: DataFrame, specs: DataFrame, delimiter: str = "|") -> DataFrame:
+    """``path, feed, header, matches, first_mismatch`` for every file of a
+    header feed with a supported schema: the file's header line (its first
+    non-blank line, split) against the schema's field names.
+
+    The header job binds fields by position and ignores header names, so a
+    file whose columns were reordered would load silently into the wrong
+    fields; this check finds such files before loading.  Names compare
+    ignoring letter case and quoting; ``first_mismatch`` is the first 0-based
+    position where they differ (a missing or extra name counts), null when
+    the header matches.
+    """
+    from landfall.operators.typing import schema_arrays
+
+    hdr_specs = specs.where(F.col("layout") == "header")
+    cols = schema_columns(hdr_specs.select("feed", "schema_json"))
+    bad = cols.where(F.col("spark_type").isNull()).select("feed")
+    arrays = schema_arrays(cols.join(bad, "feed", "left_anti")).select("feed", "_names")
+    hl = lines.join(F.broadcast(arrays.select("feed")), "feed", "left_semi")
+    keys = header.header_keys(hl)
+    heads = hl.join(keys, ["path", "byte_offset"], "left_semi")
+    parsed = with_fields(heads.select("path", "feed", "line"), "line", "fields", delimiter)
+    x = parsed.join(F.broadcast(arrays), "feed")
+    width = F.greatest(F.size(F.coalesce("fields", F.array())), F.size("_names"))
+    same = F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda i: F.coalesce(F.lower(F.trim(F.get("fields", i))) == F.lower(F.get("_names", i)), F.lit(False)),
+    )
+    first = F.array_position(same, False) - 1
+    return x.select(
+        "path",
+        "feed",
+        F.col("fields").alias("header"),
+        (first < 0).alias("matches"),
+        F.when(first >= 0, first).cast("int").alias("first_mismatch"),
+    )
