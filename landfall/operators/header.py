@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.sources.storage import bounded_broadcast
+
 BLANK = r"^\s*\z"
 
 
@@ -27,10 +29,11 @@ def skip_header(lines: DataFrame, path_col: str = "path", order_col: str = "byte
     """Data lines of header-layout files: blank lines and each file's own
     header line removed.  Later copies of the header and ``#`` lines stay.
 
-    The header keys (one per file) are removed with an anti join on
-    ``(path, byte_offset)``: that key spreads a big file's lines evenly over
-    the shuffle, and adaptive execution broadcasts the key set when it is
-    small.
+    The header keys (one per file) are written to the shared checkpoint
+    folder and measured; when they fit the broadcast limit the anti join on
+    ``(path, byte_offset)`` leaves the lines unshuffled, and beyond it that
+    key spreads a big file's lines evenly over the shuffle.
     """
     data = lines.where(~is_blank(F.col("line")))
-    return data.join(header_keys(lines, path_col, order_col), [path_col, order_col], "left_anti")
+    keys = bounded_broadcast(header_keys(lines, path_col, order_col), [path_col])
+    return data.join(keys, [path_col, order_col], "left_anti")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.sources.storage import bounded_broadcast
+
 SHORT_FILE_MODES = ("keep", "drop")
 
 
@@ -66,8 +68,10 @@ def trim_lines(
     Only the keys of the at most ``h + t`` lines to drop per file are
     computed (bounded per-file top-k plus a per-file count, both partially
     aggregated before any shuffle).  They are removed with an anti join on
-    ``(path, offset)``, which spreads even a very large file evenly; adaptive
-    execution broadcasts the drop set when it is small.
+    ``(path, offset)``.  The drop set is written to the shared checkpoint
+    folder and measured first: when it fits the broadcast limit the lines are
+    never shuffled; beyond it the join key spreads even a very large file
+    evenly over the shuffle.
     """
     check_counts(h, t, short_file)
     if h == 0 and t == 0:
@@ -85,6 +89,7 @@ def trim_lines(
         )
         drop = drop.join(long_files.select(path_col), path_col, "left_semi")
     # Under "drop", a short file's lines are all among its first h and last t.
+    drop = bounded_broadcast(drop, [path_col])
     return lines.join(drop, [path_col, order_col], "left_anti")
 
 

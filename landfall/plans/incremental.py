@@ -132,7 +132,7 @@ class DeliveryLoader:
         todo = self.spark.read.schema(_LEDGER_SCHEMA).parquet(pending)
         if todo.limit(1).count() == 0:
             return 0
-        src = self.lines.join(todo.select("path"), "path", "left_semi")
+        src = self.lines.join(storage.bounded_broadcast(todo.select("path"), ["path"]), "path", "left_semi")
         rows = jobs.read_marked(
             src, self.schema, self.spec.header_prefix, self.spec.trailer_prefix,
             self.spec.delimiter or "|", keep=["path"],

@@ -14,6 +14,7 @@ from landfall.functions import decode as dec
 from landfall.functions.avro_schema import schema_columns
 from landfall.operators import header, markers, records
 from landfall.operators.fields import with_fields
+from landfall.sources.storage import bounded_broadcast
 
 _DIGITS = r"^[0-9]+\z"
 
@@ -207,15 +208,14 @@ def duplicate_whole_files(files: DataFrame) -> DataFrame:
         F.min("path").alias("same_as"), F.count(F.lit(1)).alias("k")
     ).where(F.col("k") >= 2)
     cand = fp.join(grp, ["feed", "h", "len"]).where(F.col("path") != F.col("same_as"))
-    a = files.select("path", F.col("content").alias("_c"))
-    b = files.select(F.col("path").alias("same_as"), F.col("content").alias("_rc"))
-    return (
-        cand.select("path", "feed", "same_as")
-        .join(a, "path")
-        .join(b, "same_as")
-        .where(F.col("_c") == F.col("_rc"))
-        .select("path", "feed", "same_as")
+    pairs = bounded_broadcast(cand.select("path", "feed", "same_as"), ["path", "same_as"])
+    reps = bounded_broadcast(pairs.select(F.col("same_as").alias("path")).distinct(), ["path"])
+    # Only candidate files' texts are read for the exact comparison.
+    a = files.select("path", F.col("content").alias("_c")).join(pairs, "path")
+    b = files.select("path", F.col("content").alias("_rc")).join(reps, "path").withColumnRenamed(
+        "path", "same_as"
     )
+    return a.join(b, "same_as").where(F.col("_c") == F.col("_rc")).select("path", "feed", "same_as")
 
 
 def duplicate_line_files(lines: DataFrame) -> DataFrame:
@@ -224,6 +224,7 @@ def duplicate_line_files(lines: DataFrame) -> DataFrame:
     Candidates share a fingerprint; each is confirmed by joining its lines
     to the group's smallest path on ``(path, byte_offset)`` and requiring
     every line to be equal, so the check is exact without building texts.
+    Only the lines of candidate files take part in that join.
     """
     lf = file_fingerprints_lines(lines)
     lgrp = lf.groupBy("feed", "n", "h1", "h2").agg(
@@ -232,10 +233,16 @@ def duplicate_line_files(lines: DataFrame) -> DataFrame:
     lcand = lf.join(lgrp, ["feed", "n", "h1", "h2"]).where(F.col("path") != F.col("same_as")).select(
         "path", "feed", "same_as", "n"
     )
+    lcand = bounded_broadcast(lcand, ["path", "feed", "same_as"])
+    reps = bounded_broadcast(lcand.select(F.col("same_as").alias("path")).distinct(), ["path"])
     mine = lines.select("path", "byte_offset", F.col("line").alias("_l")).join(
         lcand.select("path", "same_as"), "path"
     )
-    theirs = lines.select(F.col("path").alias("same_as"), "byte_offset", F.col("line").alias("_r"))
+    theirs = (
+        lines.select("path", "byte_offset", F.col("line").alias("_r"))
+        .join(reps, "path", "left_semi")
+        .withColumnRenamed("path", "same_as")
+    )
     matched = (
         mine.join(theirs, ["same_as", "byte_offset"])
         .where(F.col("_l") == F.col("_r"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -86,3 +87,35 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared work root."""
     return f"{work_root(spark)}/landfall/{name}-{uuid.uuid4().hex[:12]}"
+
+
+DEFAULT_BROADCAST_LIMIT = 64 << 20
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Byte limit for broadcasting a measured key set: the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` when larger than 64 MiB."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        conf = int(str(raw).lower().rstrip("b"))
+    except ValueError:
+        conf = 0
+    return max(conf, DEFAULT_BROADCAST_LIMIT)
+
+
+def bounded_broadcast(df: DataFrame, text_cols: list[str], fixed_bytes: int = 16) -> DataFrame:
+    """Materialise a small derived key set in the shared checkpoint folder,
+    measure it, and mark it for broadcast only when it fits the limit.
+
+    Used for per-file key sets (one or a few rows per file) that are joined
+    back to the full data: once their size is known, a broadcast join keeps
+    the big side from being shuffled at all; beyond the limit the caller's
+    join stays a shuffle join on keys that spread evenly.
+    """
+    spark = df.sparkSession
+    saved = df.checkpoint(eager=True)
+    size_expr = F.lit(0)
+    for c in text_cols:
+        size_expr = size_expr + F.coalesce(F.octet_length(c), F.lit(0))
+    size = saved.select(F.sum(size_expr + F.lit(fixed_bytes))).first()[0] or 0
+    return F.broadcast(saved) if size <= broadcast_limit(spark) else saved

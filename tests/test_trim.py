@@ -52,5 +52,8 @@ def test_trim_lines_equals_slicing(spark, sizes, h, t, mode, parts):
 
 def test_trim_lines_plan_bounds_the_shuffle(spark):
     lines = spark.createDataFrame([("f", 1, "a")], "path string, byte_offset long, line string")
+    keys = trim._edge_keys(lines.select("path", "byte_offset"), 2, "path", "byte_offset", last=False)
+    assert "WindowGroupLimit" in keys._jdf.queryExecution().executedPlan().toString()
+    # The measured drop set is small, so the lines are joined without a shuffle.
     plan = trim.trim_lines(lines, 2, 1)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
