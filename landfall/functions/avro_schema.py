@@ -133,3 +133,19 @@ def resolve_schema(spark: SparkSession, schema_json: str) -> RecordSchema:
     if not fields:
         raise UnsupportedSchemaError("schema has no fields")
     return RecordSchema(tuple(fields))
+
+
+def resolve_schemas(specs: DataFrame, key: str = "feed", schema_col: str = "schema_json") -> dict:
+    """Resolved schemas of a whole catalog in one pass: ``{key: RecordSchema}``
+    for supported schemas and ``{key: None}`` for unsupported ones."""
+    rows = schema_columns(specs.select(key, schema_col), schema_col).collect()
+    by_key: dict = {}
+    for r in sorted(rows, key=lambda r: (r[key], r["position"] if r["position"] is not None else -1)):
+        by_key.setdefault(r[key], []).append(r)
+    out = {}
+    for k, rs in by_key.items():
+        if any(r["name"] is None or r["spark_type"] is None for r in rs):
+            out[k] = None
+        else:
+            out[k] = RecordSchema(tuple(Field(r["name"], r["spark_type"], bool(r["optional"])) for r in rs))
+    return out

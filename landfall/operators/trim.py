@@ -93,6 +93,45 @@ def trim_lines(
     return lines.join(drop, [path_col, order_col], "left_anti")
 
 
+def trim_lines_by_column(
+    lines: DataFrame,
+    h_col: str,
+    t_col: str,
+    max_h: int,
+    max_t: int,
+    short_file: str = "keep",
+    path_col: str = "path",
+    order_col: str = "byte_offset",
+) -> DataFrame:
+    """:func:`trim_lines` with each row carrying its file's ``h`` and ``t``
+    (columns, e.g. from the feed catalog), so one plan trims files of many
+    feeds.  ``max_h`` and ``max_t`` bound the counts and size the per-file
+    top-k."""
+    check_counts(max_h, max_t, short_file)
+    if max_h == 0 and max_t == 0:
+        return lines
+    h = F.coalesce(F.col(h_col), F.lit(0))
+    t = F.coalesce(F.col(t_col), F.lit(0))
+    keys = lines.select(path_col, order_col, h.alias("__h"), t.alias("__t"))
+    parts = []
+    for k, col, last in ((max_h, "__h", False), (max_t, "__t", True)):
+        if k > 0:
+            order = F.col(order_col).desc() if last else F.col(order_col).asc()
+            w = Window.partitionBy(path_col).orderBy(order)
+            ranked = keys.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k)
+            parts.append(ranked.where(F.col("__rn") <= F.col(col)).select(path_col, order_col))
+    drop = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if short_file == "keep":
+        long_files = (
+            keys.groupBy(path_col)
+            .agg(F.count(F.lit(1)).alias("__n"), F.max(F.col("__h") + F.col("__t")).alias("__ht"))
+            .where(F.col("__n") > F.col("__ht"))
+        )
+        drop = drop.join(long_files.select(path_col), path_col, "left_semi")
+    drop = bounded_broadcast(drop, [path_col])
+    return lines.join(drop, [path_col, order_col], "left_anti")
+
+
 def line_positions(
     lines: DataFrame, path_col: str = "path", order_col: str = "byte_offset"
 ) -> DataFrame:

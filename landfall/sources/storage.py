@@ -119,3 +119,37 @@ def bounded_broadcast(df: DataFrame, text_cols: list[str], fixed_bytes: int = 16
         size_expr = size_expr + F.coalesce(F.octet_length(c), F.lit(0))
     size = saved.select(F.sum(size_expr + F.lit(fixed_bytes))).first()[0] or 0
     return F.broadcast(saved) if size <= broadcast_limit(spark) else saved
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically (written under a hidden name, then
+    renamed into place); for job state such as ledger entries."""
+    fs, p = _fs(spark, path)
+    tmp = _jvm_path(spark, sibling(path, "tmp"))
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise OSError(f"could not write {path}")
+
+
+def read_small_texts(spark: SparkSession, folder: str) -> list[str]:
+    """Contents of the visible files directly under ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for st in fs.listStatus(p):
+        name = str(st.getPath().getName())
+        if name.startswith((".", "_")) or st.isDirectory():
+            continue
+        stream = fs.open(st.getPath())
+        try:
+            out.append(str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+    return out
