@@ -120,3 +120,16 @@ def test_sample_is_seeded_and_within_bounds(spark, sf001):
     assert a == b
     assert abs(len(a) - m * 0.2) <= 4 * (m * 0.2 * 0.8) ** 0.5 + 1
     assert not (set(a) - set(map(tuple, full.collect())))
+
+
+def test_catalog_report_equals_strict_loads(spark, scratch, sf001):
+    from landfall.sources.catalog import list_feeds
+
+    report = {r.feed: (r.status, r.rows_written, r.reason)
+              for r in catalog.ingest_catalog(spark, sf001, f"{scratch}/o", f"{scratch}/r").collect()}
+    for spec in list_feeds(tables.feed_specs(spark, sf001)):
+        try:
+            want = ("loaded", len(feeds.read_feed(spark, sf001, spec).collect()), None)
+        except Exception as e:
+            want = ("failed", None, "schema" if "Unsupported" in type(e).__name__ else "data")
+        assert report[spec.feed] == want, spec.feed
