@@ -530,3 +530,33 @@ cmp AS (SELECT path, feed, header,
         FROM hs)
 SELECT path, feed, header, mm IS NULL AS matches, CAST(mm AS INTEGER) AS first_mismatch FROM cmp"""
 BY_JOB["header_schema_check"] = HEADER_SCHEMA_CHECK
+
+_ALIGNED = "CASE WHEN f IS NULL OR len(f) < 7 THEN NULL WHEN align = 'right' THEN list_slice(f, len(f) - 6, len(f)) ELSE list_slice(f, 1, 7) END"
+
+INGEST_CATALOG = f"""WITH {SCHEMA_FIELDS_CTE}, {_MARKER_PARSED}, {_HEADER_PARSED}, {EXPLODED},
+mk AS (SELECT feed, (f IS NULL OR len(f) < 3 OR {_first_bad(_POST_CHECKS)} IS NOT NULL) AS bad FROM mp),
+hd AS (SELECT feed, (f IS NULL OR {_first_bad(_METER_CHECKS)} IS NOT NULL) AS bad FROM hp),
+pl AS (
+  SELECT l.feed, l.line, s.align, coalesce(s.header_lines, 0) AS h, coalesce(s.trailer_lines, 0) AS t,
+         row_number() OVER (PARTITION BY l.path ORDER BY l.byte_offset) - 1 AS pos,
+         count(*) OVER (PARTITION BY l.path) AS n
+  FROM feed_lines l JOIN feed_specs s ON l.feed = s.feed AND s.layout = 'positional' AND s.store = 'feed_lines'),
+plk AS (SELECT feed, align, {split_sql('line')} AS f FROM pl WHERE h + t >= n OR (pos >= h AND pos < n - t)),
+pfk AS (
+  SELECT r.feed, s.align, {split_sql('r.record')} AS f
+  FROM records r JOIN feed_specs s ON r.feed = s.feed AND s.layout = 'positional' AND s.store = 'feed_files'
+  WHERE coalesce(s.header_lines, 0) + coalesce(s.trailer_lines, 0) >= r.n
+     OR (r.pos >= coalesce(s.header_lines, 0) AND r.pos < r.n - coalesce(s.trailer_lines, 0))),
+pos AS (SELECT feed, f, {_ALIGNED} AS k FROM (SELECT * FROM plk UNION ALL SELECT * FROM pfk)),
+ps AS (SELECT feed, (f IS NULL OR len(f) < 7 OR {_first_bad(_ORDER_CHECKS)} IS NOT NULL) AS bad FROM pos),
+uncut AS (SELECT f.feed, true AS bad FROM feed_files f JOIN feed_specs s ON f.feed = s.feed AND s.layout = 'positional'
+          WHERE {records_sql('f.content')} IS NULL),
+st AS (SELECT feed, count(*) FILTER (WHERE bad) AS bad, count(*) FILTER (WHERE NOT bad) AS good
+       FROM (SELECT * FROM mk UNION ALL SELECT * FROM hd UNION ALL SELECT * FROM ps UNION ALL SELECT * FROM uncut)
+       GROUP BY feed)
+SELECT s.feed, s.layout,
+       CASE WHEN c.supported AND coalesce(st.bad, 0) = 0 THEN 'loaded' ELSE 'failed' END AS status,
+       CAST(CASE WHEN c.supported AND coalesce(st.bad, 0) = 0 THEN coalesce(st.good, 0) END AS BIGINT) AS rows_written,
+       CASE WHEN NOT c.supported THEN 'schema' WHEN coalesce(st.bad, 0) > 0 THEN 'data' END AS reason
+FROM feed_specs s JOIN catalog c ON s.feed = c.feed LEFT JOIN st ON s.feed = st.feed"""
+BY_JOB["ingest_catalog"] = INGEST_CATALOG
