@@ -149,3 +149,28 @@ def resolve_schemas(specs: DataFrame, key: str = "feed", schema_col: str = "sche
         else:
             out[k] = RecordSchema(tuple(Field(r["name"], r["spark_type"], bool(r["optional"])) for r in rs))
     return out
+
+
+_AVRO_OF_SPARK = {"string": "string", "int": "int", "bigint": "long", "boolean": "boolean", "float": "float", "double": "double"}
+
+
+def writer_schema(schema_json: str, resolved: RecordSchema) -> str:
+    """The Avro schema to write a feed's rows with: the record's name,
+    namespace and docs kept, and every field a nullable union of its
+    resolved type (the rows' columns are all nullable)."""
+    import json
+
+    doc = json.loads(schema_json)
+    out = {"type": "record", "name": doc.get("name", "topLevelRecord")}
+    for k in ("namespace", "doc"):
+        if isinstance(doc.get(k), str):
+            out[k] = doc[k]
+    docs = {f.get("name"): f.get("doc") for f in doc.get("fields", []) if isinstance(f, dict)}
+    fields = []
+    for f in resolved.fields:
+        field = {"name": f.name, "type": ["null", _AVRO_OF_SPARK[f.spark_type]], "default": None}
+        if isinstance(docs.get(f.name), str):
+            field["doc"] = docs[f.name]
+        fields.append(field)
+    out["fields"] = fields
+    return json.dumps(out)

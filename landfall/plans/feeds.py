@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.avro_schema import RecordSchema
+from landfall.functions.avro_schema import RecordSchema, writer_schema
 from landfall.plans import jobs
 from landfall.sources import tables
 from landfall.sources.avro import WriteResult, write_avro
@@ -58,9 +58,14 @@ def load_feed(
     num_files: int | None = 1,
     short_file: str = "keep",
 ) -> WriteResult:
-    """Run one feed and write its target (``target_root/<spec.target>``)."""
-    rows = read_feed(spark, folder, spec, short_file=short_file)
-    return write_avro(rows, target_path(target_root, spec), mode=mode, num_files=num_files)
+    """Run one feed and write its target (``target_root/<spec.target>``).
+    The Avro files carry the feed's record name, namespace and docs."""
+    schema = spec.schema(spark)
+    rows = read_feed(spark, folder, spec, schema=schema, short_file=short_file)
+    return write_avro(
+        rows, target_path(target_root, spec), mode=mode, num_files=num_files,
+        avro_schema=writer_schema(spec.schema_json, schema),
+    )
 
 
 def target_path(target_root: str, spec: FeedSpec) -> str:

@@ -17,6 +17,7 @@ from landfall.operators import header, markers, records, trim
 from landfall.operators.fields import join_fields, keep_fields, with_fields
 from landfall.plans import catalog, delimited, feeds, jobs, quarantine, reports
 from landfall.sources import storage, tables
+from landfall.functions.avro_schema import writer_schema
 from landfall.sources.avro import read_avro, write_avro
 
 # Feeds the single-feed jobs run on by default: the hot marker feed, a clean
@@ -300,12 +301,14 @@ def ingest_marked_append(spark: SparkSession, folder: str, feed: str = MARKER_FE
 
 def write_avro_query(spark: SparkSession, folder: str, feed: str = MARKER_FEED) -> DataFrame:
     spec = feeds.spec_of(spark, folder, feed)
-    rows = feeds.read_feed(spark, folder, spec)
+    schema = spec.schema(spark)
+    rows = feeds.read_feed(spark, folder, spec, schema=schema)
     run = storage.new_run_folder(spark, "write_avro")
     target = f"{run}/out"
-    write_avro(rows, target, mode="overwrite")
-    write_avro(rows, target, mode="overwrite")
-    write_avro(rows, target, mode="append")
+    named = writer_schema(spec.schema_json, schema)
+    write_avro(rows, target, mode="overwrite", avro_schema=named)
+    write_avro(rows, target, mode="overwrite", avro_schema=named)
+    write_avro(rows, target, mode="append", avro_schema=named)
     return read_avro(spark, target)
 
 

@@ -149,3 +149,16 @@ def test_avro_schema_keeps_names(spark, scratch):
     with open(glob.glob(os.path.join(target, "*.avro"))[0], "rb") as f:
         assert b'"post"' in f.read(4096)
     assert _rows(read_avro(spark, target)) == [("a", "b", 1)]
+
+
+def test_catalog_load_keeps_record_name_and_nullable_columns(spark, sf001, scratch):
+    from landfall.plans import feeds
+
+    spec = feeds.spec_of(spark, sf001, "posts_hub")
+    res = feeds.load_feed(spark, sf001, spec, scratch)
+    with open(glob.glob(os.path.join(res.path, "*.avro"))[0], "rb") as f:
+        head = f.read(8192)
+    assert b'"name":"post"' in head and b'"namespace":"landing.social"' in head and b"Message text" in head
+    back = read_avro(spark, res.path)
+    assert all(f.nullable for f in back.schema.fields)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["string", "string", "bigint"]
