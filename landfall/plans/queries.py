@@ -447,3 +447,9 @@ def stream_trailer_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_schema_check(tables.feed_lines(spark, folder), tables.feed_specs(spark, folder))
+
+
+def feed_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feed_volume_daily(
+        tables.deliveries(spark, folder), tables.feed_lines(spark, folder), tables.feed_files(spark, folder)
+    )

@@ -560,3 +560,21 @@ SELECT s.feed, s.layout,
        CASE WHEN NOT c.supported THEN 'schema' WHEN coalesce(st.bad, 0) > 0 THEN 'data' END AS reason
 FROM feed_specs s JOIN catalog c ON s.feed = c.feed LEFT JOIN st ON s.feed = st.feed"""
 BY_JOB["ingest_catalog"] = INGEST_CATALOG
+
+FEED_VOLUME_DAILY = f"""WITH logged AS (
+  SELECT feed, business_date, count(DISTINCT path) AS files_logged FROM deliveries GROUP BY feed, business_date),
+lf AS (SELECT path, first(feed) AS feed, count(*) AS lines, arg_max(byte_offset + strlen(line), byte_offset) AS bytes
+       FROM feed_lines GROUP BY path),
+wf AS (SELECT path, feed,
+              CASE WHEN {bom_stripped('content')} = '' THEN 0
+                   ELSE len(string_split_regex(regexp_replace({bom_stripped('content')}, '(\\r\\n|\\n|\\r)$', ''), '\\r\\n|\\n|\\r')) END AS lines,
+              strlen(content) AS bytes FROM feed_files),
+landed AS (SELECT *, CAST(regexp_extract(path, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS business_date
+           FROM (SELECT * FROM lf UNION ALL SELECT * FROM wf)),
+daily AS (SELECT feed, business_date, count(*) AS files_landed, sum(lines) AS lines, sum(bytes) AS bytes
+          FROM landed GROUP BY feed, business_date)
+SELECT coalesce(l.feed, d.feed) AS feed, coalesce(l.business_date, d.business_date) AS business_date,
+       CAST(coalesce(l.files_logged, 0) AS BIGINT) AS files_logged, CAST(coalesce(d.files_landed, 0) AS BIGINT) AS files_landed,
+       CAST(coalesce(d.lines, 0) AS BIGINT) AS lines, CAST(coalesce(d.bytes, 0) AS BIGINT) AS bytes
+FROM logged l FULL JOIN daily d ON l.feed = d.feed AND l.business_date = d.business_date"""
+BY_JOB["feed_volume_daily"] = FEED_VOLUME_DAILY

@@ -369,3 +369,49 @@ def header_schema_check(lines: DataFrame, specs: DataFrame, delimiter: str = "|"
         (first < 0).alias("matches"),
         F.when(first >= 0, first).cast("int").alias("first_mismatch"),
     )
+
+
+_DATE_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def feed_volume_daily(deliveries: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``feed, business_date, files_logged, files_landed, lines, bytes`` per
+    feed and business date: what the delivery log announced against what
+    landed, to spot missing or partial days.
+
+    A landed file's business date is the date segment of its path; ``lines``
+    counts physical lines (LF, CRLF or CR) and ``bytes`` the UTF-8 size, as
+    in :func:`reconcile_deliveries`.  Everything is aggregated per file
+    first, then per day.
+    """
+    from landfall.functions.text import split_lines, strip_bom
+
+    logged = deliveries.groupBy("feed", "business_date").agg(
+        F.count_distinct("path").alias("files_logged")
+    )
+    per_line_file = lines.groupBy("path").agg(
+        F.first("feed").alias("feed"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max(F.struct("byte_offset", F.octet_length("line").alias("b"))).alias("_last"),
+    ).select("path", "feed", "lines", (F.col("_last.byte_offset") + F.col("_last.b")).alias("bytes"))
+    per_whole_file = files.select(
+        "path", "feed",
+        F.size(split_lines(strip_bom(F.col("content")))).cast("bigint").alias("lines"),
+        F.octet_length("content").cast("bigint").alias("bytes"),
+    )
+    landed = per_line_file.unionByName(per_whole_file).withColumn(
+        "business_date", F.to_date(F.regexp_extract("path", _DATE_IN_PATH, 1))
+    )
+    daily = landed.groupBy("feed", "business_date").agg(
+        F.count(F.lit(1)).alias("files_landed"),
+        F.sum("lines").alias("lines"),
+        F.sum("bytes").alias("bytes"),
+    )
+    return logged.join(daily, ["feed", "business_date"], "full").select(
+        "feed",
+        "business_date",
+        F.coalesce("files_logged", F.lit(0)).cast("bigint").alias("files_logged"),
+        F.coalesce("files_landed", F.lit(0)).cast("bigint").alias("files_landed"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+    )
