@@ -31,14 +31,17 @@ def _decoders(schema: RecordSchema, by_position: bool):
     out = []
     for f in schema.fields:
         null_ok = by_position or (f.optional and f.spark_type != "string")
-        if by_position or f.optional:
-            fn = lambda t, ty=f.spark_type, n=null_ok: dec.decode(t, ty, empty_as_null=n)[0]
-        else:
-            fn = lambda t, ty=f.spark_type: dec.decode(t, ty)[0]
-        out.append((f.name, fn, f.spark_type, null_ok))
+        out.append((f.name, _value_decoder(f.spark_type, null_ok), f.spark_type, null_ok))
     return out
 
 
+def _value_decoder(spark_type: str, empty_as_null: bool):
+    def value(text: Column) -> Column:
+        return dec.decode(text, spark_type, empty_as_null=empty_as_null)[0]
+
+    return value
+
+
 def _decoded(schema: RecordSchema, kept: Column, by_position: bool, raw: bool = False):
     """(name, value, valid) per schema field, as single expressions (used
     where each field is referenced once)."""

@@ -266,7 +266,9 @@ SELECT {_order_cols('f')} FROM al"""
 
 
 def _typed_headered(feed: str) -> str:
-    g = lambda i: f"NULLIF(f[{i}], '')"
+    def g(i: int) -> str:
+        return f"NULLIF(f[{i}], '')"
+
     return f"""WITH {_HEADER_PARSED}
 SELECT {int_sql(g(1), 'BIGINT')} AS device_id, {int_sql(g(2))} AS seq, {num_sql(g(3))} AS reading,
        {num_sql(g(4), 'FLOAT')} AS ratio, CASE WHEN {g(5)} IS NOT NULL THEN {bool_sql(g(5))} END AS ok,
@@ -368,10 +370,9 @@ SCHEMA_FIELDS = f"""WITH {SCHEMA_FIELDS_CTE}
 SELECT feed, position, name, spark_type, true AS nullable
 FROM schema_fields WHERE feed IN (SELECT feed FROM catalog WHERE supported)"""
 
-_DECLARED = lambda tr: (
-    f"(CASE WHEN regexp_matches(list_extract({split_sql(tr)}, len({split_sql(tr)})), '^[0-9]+$') "
-    f"THEN TRY_CAST(list_extract({split_sql(tr)}, len({split_sql(tr)})) AS BIGINT) END)"
-)
+def _DECLARED(tr: str) -> str:
+    last = f"list_extract({split_sql(tr)}, len({split_sql(tr)}))"
+    return f"(CASE WHEN regexp_matches({last}, '^[0-9]+$') THEN TRY_CAST({last} AS BIGINT) END)"
 
 
 def _verdict(trailer: str, declared: str, actual: str, cut_ok: str) -> str:
@@ -459,7 +460,10 @@ c AS (SELECT path, byte_offset, feed, line,
       FROM mp WHERE feed IN (SELECT feed FROM catalog WHERE supported))
 SELECT * FROM c WHERE reason IS NOT NULL"""
 
-_E = lambda i: f"NULLIF(f[{i}], '')"
+def _E(i: int) -> str:
+    return f"NULLIF(f[{i}], '')"
+
+
 _METER_CHECKS = [
     ("device_id", f"{_E(1)} IS NULL OR {_valid_sql(_E(1), 'bigint')}"),
     ("seq", f"{_E(2)} IS NULL OR {_valid_sql(_E(2), 'int')}"),
@@ -475,7 +479,10 @@ c AS (SELECT path, byte_offset, feed, line,
       FROM hp)
 SELECT * FROM c WHERE reason IS NOT NULL"""
 
-_K = lambda i: f"k[{i}]"
+def _K(i: int) -> str:
+    return f"k[{i}]"
+
+
 _ORDER_CHECKS = [
     ("order_key", _valid_sql(_K(1), "bigint")),
     ("total", _valid_sql(_K(3), "double")),

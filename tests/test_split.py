@@ -11,6 +11,7 @@ from landfall.functions import text
 from landfall.operators import records
 from landfall.operators.fields import join_fields, keep_fields, with_fields
 
+# Made-up lines covering each quoting rule.
 SPLITS = [
     ('"a"|"b|c"|"1"', ["a", "b|c", "1"]),
     ("a||", ["a", "", ""]),
