@@ -146,6 +146,9 @@ class DeliveryLoader:
         return b
 
     def read_target(self) -> DataFrame:
+        if not _batches(self.spark, self.target):
+            ddl = ", ".join(["`path` string"] + [f"`{f.name}` {f.spark_type}" for f in self.schema.fields])
+            return self.spark.createDataFrame([], ddl)
         return read_avro(self.spark, self.target, recursive=True)
 
 

@@ -188,7 +188,7 @@ SELECT path, byte_offset, f[len(f)] AS text, {int_sql('f[len(f)]', 'BIGINT')} AS
 FROM mp WHERE f IS NOT NULL AND len(f) >= 3"""
 
 LATE_DELIVERIES = """SELECT path, first(feed) AS feed, min(business_date) AS business_date,
-       min(arrived_at) AS first_arrived_at,
+       CAST(min(arrived_at) AS TIMESTAMP) AS first_arrived_at,
        CAST(floor((epoch_us(min(arrived_at)) - epoch_us(CAST(min(business_date) AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS days_late
 FROM deliveries GROUP BY path
 HAVING epoch_us(min(arrived_at)) - epoch_us(CAST(min(business_date) AS TIMESTAMP)) > 2 * 86400000000"""

@@ -133,3 +133,13 @@ def test_catalog_report_equals_strict_loads(spark, scratch, sf001):
         except Exception as e:
             want = ("failed", None, "schema" if "Unsupported" in type(e).__name__ else "data")
         assert report[spec.feed] == want, spec.feed
+
+
+def test_delivery_load_without_deliveries_is_empty(spark, scratch, sf001):
+    spec = feeds.spec_of(spark, sf001, "posts_r01")
+    log = tables.deliveries(spark, sf001).limit(0)
+    loader = DeliveryLoader(spark, spec, tables.feed_lines(spark, sf001), log, scratch, "once")
+    assert cutoffs_for(log, "posts_r01") == []
+    assert loader.run(None) == 0
+    assert loader.read_target().columns == ["path", "account", "message", "posted_s"]
+    assert loader.read_target().count() == 0
