@@ -39,6 +39,10 @@ def _positional_files(spark: SparkSession, folder: str) -> DataFrame:
     specs = tables.feed_specs(spark, folder).where(
         (F.col("layout") == "positional") & (F.col("store") == "feed_files")
     ).select("feed", "header_lines", "trailer_lines")
+    # Counts come from the catalog; reject negative ones before any data is read.
+    bad = specs.where((F.col("header_lines") < 0) | (F.col("trailer_lines") < 0)).select("feed").collect()
+    if bad:
+        raise ValueError(f"negative header or trailer count for feeds {sorted(r.feed for r in bad)}")
     return tables.feed_files(spark, folder).join(F.broadcast(specs), "feed")
 
 
