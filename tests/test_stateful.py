@@ -143,3 +143,29 @@ def test_delivery_load_without_deliveries_is_empty(spark, scratch, sf001):
     assert loader.run(None) == 0
     assert loader.read_target().columns == ["path", "account", "message", "posted_s"]
     assert loader.read_target().count() == 0
+
+
+def test_stream_quarantine_and_trailer_check_survive_restarts(spark, scratch, sf001):
+    from landfall.plans import quarantine, reports
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for k in range(2):
+        _land(landing, "feed_lines", os.path.join(sf001, "feed_lines.parquet"), 2, k)
+        _land(landing, "feed_files", os.path.join(sf001, "feed_files.parquet"), 2, k)
+    specs = tables.feed_specs(spark, sf001)
+    q_out, ck_q = os.path.join(scratch, "q"), os.path.join(scratch, "ckq")
+    v_out, ck_v = os.path.join(scratch, "v"), os.path.join(scratch, "ckv")
+    for _ in range(2):  # the second call is a restart with nothing new
+        lines = io.stream_table(spark, landing, "feed_lines", max_files_per_trigger=1)
+        files = io.stream_table(spark, landing, "feed_files", max_files_per_trigger=1)
+        got_q = sjobs.stream_quarantine_marked(lines, specs, os.path.join(scratch, "t"), q_out,
+                                               os.path.join(scratch, "w"), ck_q)
+        got_v = sjobs.stream_trailer_check(lines, files, specs, v_out, ck_v)
+    want_q = quarantine.classify_marked(tables.feed_lines(spark, sf001), specs).where("reason is not null").select(
+        "path", "byte_offset", "feed", "line", "reason", "field")
+    want_v = reports.check_trailer_counts(tables.feed_lines(spark, sf001), tables.feed_files(spark, sf001), specs)
+    assert not diff([tuple(r) for r in got_q.collect()], [tuple(r) for r in want_q.collect()])
+    assert not diff([tuple(r) for r in got_v.collect()], [tuple(r) for r in want_v.collect()])
+    hub = io.read_batches(spark, os.path.join(scratch, "t", "warehouse", "posts_hub"))
+    assert hub.count() == feeds.read_feed(spark, sf001, feeds.spec_of(spark, sf001, "posts_hub")).count()
