@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_schema import RecordSchema, resolve_schema
-from landfall.operators import header, markers, records, trim
+from landfall.operators import header, line_records, markers, records, trim
 from landfall.operators.fields import with_tokens
 from landfall.operators.typing import apply_schema
 from landfall.sources.avro import WriteResult, write_avro
@@ -71,6 +71,35 @@ def read_marked_records(
     return apply_schema(parsed, s, align_side="right", keep=keep, text_col="record")
 
 
+def read_marked_line_records(
+    lines: DataFrame,
+    schema: str | RecordSchema,
+    header_prefix: str = markers.HEADER_PREFIX,
+    trailer_prefix: str = markers.TRAILER_PREFIX,
+    delimiter: str = "|",
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Marker layout over whole records of files held one line per row
+    (``path, byte_offset, line``): quoted fields may span lines, and no file
+    is rebuilt as one string (see :mod:`landfall.operators.line_records`).
+    A file that cannot be cut fails the job."""
+    s = _schema(lines.sparkSession, schema)
+    recs, bad = line_records.cut_line_records(lines, delimiter)
+    # The message uses the per-file reason, an aggregate result, so no
+    # filter over the records can be pushed below that aggregate and raise
+    # for files that are fine.
+    guard = bad.select(
+        "path",
+        F.raise_error(
+            F.concat(F.lit("cannot cut records in "), F.col("path"), F.lit(": "), F.col("reason"))
+        ).cast("string").alias("record"),
+    )
+    recs = recs.select("path", "record").unionByName(guard)
+    detail = markers.drop_marked(recs, header_prefix, trailer_prefix, "record")
+    parsed = with_tokens(detail, "record", "tokens", delimiter)
+    return apply_schema(parsed, s, align_side="right", keep=keep, text_col="record")
+
+
 def read_positional(
     files: DataFrame,
     schema: str | RecordSchema,

@@ -277,8 +277,8 @@ def ingest_positional_drop_short(spark: SparkSession, folder: str, feed: str = P
 
 def ingest_marked_records(spark: SparkSession, folder: str, feed: str = MARKER_FEED) -> DataFrame:
     spec = feeds.spec_of(spark, folder, feed)
-    files = records.scan_files(tables.feed_lines(spark, folder, feed)).select("path", "content")
-    rows = jobs.read_marked_records(files, spec.schema_json, spec.header_prefix, spec.trailer_prefix)
+    lines = tables.feed_lines(spark, folder, feed).select("path", "byte_offset", "line")
+    rows = jobs.read_marked_line_records(lines, spec.schema_json, spec.header_prefix, spec.trailer_prefix)
     run = storage.new_run_folder(spark, "ingest_marked_records")
     res = write_avro(rows, feeds.target_path(f"{run}/out", spec))
     return read_avro(spark, res.path)
