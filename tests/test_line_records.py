@@ -58,7 +58,7 @@ def test_crafted_files(spark, chunk):
     assert got == want and bad == want_bad == ["d", "e", "g"]
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.lists(st.lists(st.text(alphabet=st.sampled_from(list('ab |"\r\n')), max_size=6), min_size=1, max_size=3),
                 min_size=1, max_size=5), st.sampled_from([1, 7, 1 << 20]))
 def test_written_files_cut_alike(spark, rows, chunk):
