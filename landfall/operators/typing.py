@@ -158,10 +158,12 @@ def classify(
     )
 
 
-def typed_columns(schema: RecordSchema, kept: Column, header_rules: bool = False) -> list[Column]:
-    """Non-strict typed columns from an array holding exactly the schema's
-    fields (values that do not decode become null)."""
-    return [value.alias(name) for name, value, _ in _decoded(schema, kept, header_rules)]
+def typed_columns(
+    schema: RecordSchema, kept: Column, header_rules: bool = False, raw: bool = True
+) -> list[Column]:
+    """Non-strict typed columns from an array holding the schema's fields in
+    order (raw tokens when ``raw``); values that do not decode become null."""
+    return [value.alias(name) for name, value, _ in _decoded(schema, kept, header_rules, raw)]
 
 
 def schema_arrays(fields: DataFrame) -> DataFrame:
@@ -181,15 +183,22 @@ def schema_arrays(fields: DataFrame) -> DataFrame:
 
 
 def classify_by_row_schema(
-    df: DataFrame, fields_col: str, align_col: Column | None, header_rules: bool = False
+    df: DataFrame,
+    fields_col: str,
+    align_col: Column | None,
+    header_rules: bool = False,
+    max_width: int | None = None,
+    raw: bool = True,
 ) -> DataFrame:
     """Lenient typing when each row carries its own schema (columns from
     :func:`schema_arrays`), so one pass serves feeds with different schemas.
 
-    Adds ``kept`` (the aligned fields, or all fields under header rules),
-    ``reason`` and ``field`` with the meanings of :func:`classify`.
-    ``align_col`` holds ``"left"`` or ``"right"`` per row; ``None`` means the
-    header rules (bind by position; empty or missing fields are null).
+    Adds ``kept`` (the aligned fields, or all fields under header rules;
+    raw tokens when ``raw``), ``reason`` and ``field`` with the meanings of
+    :func:`classify`.  ``align_col`` holds ``"left"`` or ``"right"`` per row;
+    ``None`` means the header rules (bind by position; empty or missing
+    fields are null).  ``max_width`` (the widest schema) unrolls the field
+    checks into scalar expressions that run in generated code.
     """
     f, n = F.col(fields_col), F.col("_n")
     if align_col is None:
@@ -200,21 +209,30 @@ def classify_by_row_schema(
             F.when(align_col == "left", F.slice(f, F.lit(1), n)).otherwise(F.slice(f, -n, n)),
         )
     staged = df.withColumn("kept", kept)
-
-    def bad(i):
+    width = max_width or 0
+    # Staged so each field is unquoted once and each check stays small: texts,
+    # then one flag per field, then the first failing field's name.
+    texts = []
+    for i in range(width):
         t = F.get(F.col("kept"), i)
+        texts.append((unquote(t) if raw else t).alias(f"__u{i}"))
+    staged = staged.select("*", *texts)
+
+    def bad(i: int) -> Column:
+        t = F.col(f"__u{i}")
         ty = F.get(F.col("_types"), i)
         empty_ok = F.lit(True) if header_rules else (F.get(F.col("_optional"), i) & (ty != "string"))
         empty = t.isNull() | (t == "")
-        return ~((empty_ok & empty) | dec.valid_as(t, ty))
+        return (F.lit(i) < n) & ~((empty_ok & empty) | dec.valid_as(t, ty))
 
-    idx = F.sequence(F.lit(0), n - 1)
-    first = F.get(F.filter(idx, bad), 0)
-    first_name = F.when(first.isNotNull(), F.get(F.col("_names"), first))
+    staged = staged.select("*", *[bad(i).alias(f"__b{i}") for i in range(width)])
+    first_name = F.lit(None).cast("string")
+    for i in reversed(range(width)):
+        first_name = F.when(F.col(f"__b{i}"), F.get(F.col("_names"), i)).otherwise(first_name)
+    staged = staged.withColumn("__first", F.when(f.isNotNull() & F.col("kept").isNotNull(), first_name))
     reason = (
         F.when(f.isNull(), F.lit(MALFORMED))
         .when(F.col("kept").isNull(), F.lit(TOO_NARROW))
-        .when(first_name.isNotNull(), F.lit(BAD_VALUE))
+        .when(F.col("__first").isNotNull(), F.lit(BAD_VALUE))
     )
-    field = F.when(f.isNotNull() & F.col("kept").isNotNull(), first_name)
-    return staged.select(*df.columns, "kept", reason.alias("reason"), field.alias("field"))
+    return staged.select(*df.columns, "kept", reason.alias("reason"), F.col("__first").alias("field"))
