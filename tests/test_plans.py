@@ -49,3 +49,11 @@ def test_feed_filter_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(jobs.read_marked(lines, SCHEMA))
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,posts_hub)" in plan
     assert "ReadSchema: struct<path:string,line:string,feed:string>" in plan
+
+
+def test_classification_across_feeds_stays_in_generated_code(spark, sf001):
+    from landfall.plans import quarantine
+
+    specs = tables.feed_specs(spark, sf001)
+    plan = _plan(quarantine.classify_marked(tables.read_table(spark, sf001, "feed_lines"), specs))
+    assert "lambdafunction" not in plan and "BatchEvalPython" not in plan
