@@ -116,9 +116,16 @@ class RecordSchema:
         return ", ".join(f"`{f.name}` {f.spark_type}" for f in self.fields)
 
 
+_RESOLVED: dict[str, RecordSchema] = {}
+
+
 def resolve_schema(spark: SparkSession, schema_json: str) -> RecordSchema:
     """Resolve one schema's fields, failing before any data is read when a
-    field type is unsupported."""
+    field type is unsupported.  Results are remembered per schema text for
+    the life of the process, so repeated loads of a feed resolve it once."""
+    known = _RESOLVED.get(schema_json)
+    if known is not None:
+        return known
     one = spark.createDataFrame([(schema_json,)], "schema_json string")
     rows = schema_columns(one).orderBy("position").collect()
     fields = []
@@ -132,7 +139,9 @@ def resolve_schema(spark: SparkSession, schema_json: str) -> RecordSchema:
         fields.append(Field(r["name"], r["spark_type"], bool(r["optional"])))
     if not fields:
         raise UnsupportedSchemaError("schema has no fields")
-    return RecordSchema(tuple(fields))
+    resolved = RecordSchema(tuple(fields))
+    _RESOLVED[schema_json] = resolved
+    return resolved
 
 
 def resolve_schemas(specs: DataFrame, key: str = "feed", schema_col: str = "schema_json") -> dict:
