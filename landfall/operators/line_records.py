@@ -28,7 +28,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.text import BOM, _class_escape, strip_bom
+from landfall.functions.text import _class_escape, strip_bom
 
 CHUNK_BYTES = 1 << 20
 OUT, IN, ERR = 0, 1, 2
