@@ -57,3 +57,10 @@ def test_classification_across_feeds_stays_in_generated_code(spark, sf001):
     specs = tables.feed_specs(spark, sf001)
     plan = _plan(quarantine.classify_marked(tables.read_table(spark, sf001, "feed_lines"), specs))
     assert "lambdafunction" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spread_only_reshuffles_under_partitioned_scans(spark):
+    many = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert "Exchange" not in _plan(tables.spread(many))
+    few = spark.range(1000, numPartitions=1)
+    assert "RoundRobinPartitioning" in _plan(tables.spread(few))
