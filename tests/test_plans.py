@@ -64,3 +64,21 @@ def test_spread_only_reshuffles_under_partitioned_scans(spark):
     assert "Exchange" not in _plan(tables.spread(many))
     few = spark.range(1000, numPartitions=1)
     assert "RoundRobinPartitioning" in _plan(tables.spread(few))
+
+
+def test_header_schema_check_finds_reordered_headers(spark):
+    from landfall.plans import reports
+
+    specs = spark.createDataFrame(
+        [("m", "header", '{"type": "record", "name": "r", "fields": [{"name": "id", "type": "long"}, '
+                         '{"name": "Seq", "type": "int"}]}')],
+        "feed string, layout string, schema_json string",
+    )
+    # Made-up files: one matching header (case and quotes differ), one reordered, one short.
+    lines = spark.createDataFrame(
+        [("a", 0, "", "m"), ("a", 1, '"ID"|"seq"', "m"), ("a", 12, "1|2", "m"),
+         ("b", 0, "seq|id", "m"), ("c", 0, "id", "m")],
+        "path string, byte_offset long, line string, feed string",
+    )
+    got = {r.path: (r.matches, r.first_mismatch) for r in reports.header_schema_check(lines, specs).collect()}
+    assert got == {"a": (True, None), "b": (False, 0), "c": (False, 1)}
