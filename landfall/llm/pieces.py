@@ -17,6 +17,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -149,6 +150,12 @@ class Vocabulary:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@cache
+def vocabulary(model_file: str, best: int) -> Vocabulary:
+    """The vocabulary of this process, which keeps its memory from task to task."""
+    return Vocabulary(model_file, best)
+
+
 OTHERS = "array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>"
 
 
@@ -167,19 +174,19 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST) -> DataFrame:
     others_type = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model_file, best)
+        own_words = vocabulary(model_file, best)
         for whole in batches:
             for low in range(0, len(whole), 500):
                 batch = whole.slice(low, 500)
                 ids, scores, others, exact = [], [], [], []
                 for value in batch["text"]:
                     text = value.as_py()
-                    own, score, more = vocabulary.encode(text)
+                    own, score, more = own_words.encode(text)
                     flat = np.frombuffer(own, "<i4")
                     ids.append(flat)
                     scores.append(score)
                     others.append(more)
-                    exact.append(vocabulary.decode(flat.tolist()) == text)
+                    exact.append(own_words.decode(flat.tolist()) == text)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
                 yield pa.RecordBatch.from_arrays(

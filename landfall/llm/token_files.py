@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ class Encoder:
         return self.parts[first] + b"".join(map(self.words.__getitem__, words))
 
 
+@cache
+def encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this process, which keeps its memory from task to task."""
+    return Encoder(tokenizer_file)
+
+
 class _Known(dict):
     """Encoded words, each with ``before`` in front of it."""
 
@@ -140,9 +147,8 @@ def write_tokens(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        encoder = Encoder(tokenizer_file)
         total = [0, 0]
-        found = _sequences(batches, encoder, end_id, length, total)
+        found = _sequences(batches, encoder(tokenizer_file), end_id, length, total)
         first = next(found, None)
         if first is None:
             return
