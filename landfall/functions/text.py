@@ -133,7 +133,7 @@ def join_fields(fields: Column, delimiter: str = "|", quote: str = "minimal") ->
 
 def strip_bom(text: Column) -> Column:
     """Text without one leading byte-order mark (U+FEFF)."""
-    return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def raw_record_tokens(content: Column, delimiter: str = "|") -> Column:

@@ -182,7 +182,7 @@ def cut_line_records(
         "path", "byte_offset", "state", "after", "opened", n.alias("n"), F.posexplode("toks").alias("k", "tok")
     )
     cont = (F.col("state") == IN) & (F.col("k") == 0)
-    text = F.when(cont, F.substring("tok", 2, 1 << 30)).otherwise(F.col("tok"))
+    text = F.when(cont, F.substr("tok", F.lit(2))).otherwise(F.col("tok"))
     # A trailing CR ends a record, except in a token left open at the end of
     # its line, where it is text inside the quoted field.
     left_open = (F.col("k") == F.col("n") - 1) & (F.col("after") == IN)

@@ -20,7 +20,7 @@ def _message(what: str, source: Column, text: Column) -> Column:
         F.lit(what + " in "),
         F.coalesce(source.cast("string"), F.lit("?")),
         F.lit(": "),
-        F.coalesce(F.substring(text, 1, 500), F.lit("<null>")),
+        F.coalesce(text, F.lit("<null>")),
     )
 
 

@@ -363,14 +363,20 @@ def render_feed(spark: SparkSession, folder: str, feed: str = HEADER_FEED) -> Da
     rows = ingest_headered(spark, folder, feed)
     run = storage.new_run_folder(spark, "render_feed")
     out = render.render_headered(rows, f"{run}/feed")
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def sample_feed_records(
     spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7, feed: str = MARKER_FEED
 ) -> DataFrame:
-    """A seeded Bernoulli sample of a marker feed's loaded rows."""
-    return ingest_marked(spark, folder, feed).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A seeded sample of a marker feed's loaded rows.
+
+    A hash of the seed and the row decides, so the same rows are chosen however
+    many tasks read them; equal rows are chosen together.
+    """
+    rows = ingest_marked(spark, folder, feed)
+    chance = F.pmod(F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in rows.columns)), F.lit(1 << 53))
+    return rows.where(chance < F.lit(int(fraction * (1 << 53))))
 
 
 # ---- delivery-driven loads ---------------------------------------------------

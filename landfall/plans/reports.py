@@ -151,7 +151,7 @@ def trailer_counts_positional_files(files: DataFrame, specs: DataFrame, delimite
     cut = records.cut_records(files.join(F.broadcast(ht), "feed"), delimiter=delimiter)
     per = cut.select(
         "path", "feed", "_h", "_t",
-        F.element_at(F.col("records"), -1).alias("trailer"),
+        F.try_element_at(F.col("records"), F.lit(-1)).alias("trailer"),
         F.size("records").alias("n"),
         F.col("records").isNotNull().alias("_ok"),
     )
@@ -400,7 +400,7 @@ def feed_volume_daily(deliveries: DataFrame, lines: DataFrame, files: DataFrame)
         F.octet_length("content").cast("bigint").alias("bytes"),
     )
     landed = per_line_file.unionByName(per_whole_file).withColumn(
-        "business_date", F.to_date(F.regexp_extract("path", _DATE_IN_PATH, 1))
+        "business_date", F.try_to_date(F.regexp_extract("path", _DATE_IN_PATH, 1))
     )
     daily = landed.groupBy("feed", "business_date").agg(
         F.count(F.lit(1)).alias("files_landed"),

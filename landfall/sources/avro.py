@@ -26,6 +26,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def read_avro(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    storage.restore_replaced(spark, path)
     reader = spark.read.format(AVRO_FORMAT)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -74,6 +75,7 @@ def write_avro(
     number of rows written, counted while writing.
     """
     spark = df.sparkSession
+    storage.restore_replaced(spark, path)
     obs = Observation("landfall_write")
     out = compact(df, num_files).observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "append":

@@ -71,6 +71,17 @@ def sibling(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex}" if parent else f".{name}.{tag}-{uuid.uuid4().hex}"
 
 
+def restore_replaced(spark: SparkSession, path: str) -> None:
+    """Bring back the earlier output of ``path`` if an overwrite was stopped
+    after moving it aside and before moving the new one in."""
+    if exists(spark, path):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    aside = [n for n in list_names(spark, parent or ".") if n.startswith(f".{name}.replaced-")]
+    if aside:
+        rename(spark, f"{parent}/{aside[-1]}" if parent else aside[-1], path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -94,13 +105,10 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Byte limit for broadcasting a measured key set: the session's
-    ``spark.sql.autoBroadcastJoinThreshold`` when larger than 64 MiB."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        conf = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        conf = 0
-    return max(conf, DEFAULT_BROADCAST_LIMIT)
+    ``spark.sql.autoBroadcastJoinThreshold`` when larger than 64 MiB; nothing
+    fits when the session disables broadcasts."""
+    conf = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return max(conf, DEFAULT_BROADCAST_LIMIT) if conf >= 0 else -1
 
 
 def bounded_broadcast(df: DataFrame, text_cols: list[str], fixed_bytes: int = 16) -> DataFrame:

@@ -17,19 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer tasks
-    than that (a table stored as a few large row groups).
-
-    Parsing and decoding are CPU-bound and row-local, so a table read by
-    three tasks would use three cores.  When the scan already has at least
-    as many partitions as the default parallelism (any large input), the
-    plan is left alone and no shuffle is added.
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Spread rows over ``tasks`` tasks, or leave the scan as it is for None.
+
+    Worth asking for when a table is stored as a few large row groups: parsing
+    is CPU-bound and row-local, but a scan has no more tasks than row groups.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if tasks is None else df.repartition(tasks)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,14 +38,14 @@ def feed_specs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_specs")
 
 
-def feed_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+def feed_lines(spark: SparkSession, folder: str, feed: str | None = None, tasks: int | None = None) -> DataFrame:
     df = read_table(spark, folder, "feed_lines")
-    return spread(df if feed is None else df.where(df.feed == feed))
+    return spread(df if feed is None else df.where(df.feed == feed), tasks)
 
 
-def feed_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+def feed_files(spark: SparkSession, folder: str, feed: str | None = None, tasks: int | None = None) -> DataFrame:
     df = read_table(spark, folder, "feed_files")
-    return spread(df if feed is None else df.where(df.feed == feed))
+    return spread(df if feed is None else df.where(df.feed == feed), tasks)
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,11 +59,28 @@ def test_classification_across_feeds_stays_in_generated_code(spark, sf001):
     assert "lambdafunction" not in plan and "BatchEvalPython" not in plan
 
 
-def test_spread_only_reshuffles_under_partitioned_scans(spark):
-    many = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert "Exchange" not in _plan(tables.spread(many))
-    few = spark.range(1000, numPartitions=1)
-    assert "RoundRobinPartitioning" in _plan(tables.spread(few))
+def test_scans_are_spread_only_when_asked(spark, sf001):
+    assert "Exchange" not in _plan(tables.feed_lines(spark, sf001))
+    assert "RoundRobinPartitioning(5)" in _plan(tables.feed_lines(spark, sf001, tasks=5))
+
+
+def test_errors_name_the_whole_text(spark):
+    from landfall.operators.typing import _message
+
+    text = "x" * 2000 + "end"
+    row = spark.range(1).select(_message("bad value", F.lit("f"), F.lit(text)).alias("m")).first()
+    assert row["m"].endswith(text)
+
+
+def test_previous_output_returns_after_a_stop(spark, scratch):
+    from landfall.sources import avro, storage
+
+    path = f"{scratch}/target"
+    avro.write_avro(spark.range(3), path)
+    storage.rename(spark, path, storage.sibling(path, "replaced"))  # as if stopped between the two renames
+    assert avro.read_avro(spark, path).count() == 3
+    avro.write_avro(spark.range(5), path)
+    assert avro.read_avro(spark, path).count() == 5
 
 
 def test_header_schema_check_finds_reordered_headers(spark):
