@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 BANDS = 30
 PLACES = 5
 BLOCK = 500
+POINTS = 1000
 STRIDE = np.array([GOLDEN])  # as an array, so that products wrap around silently
 
 
@@ -57,18 +58,23 @@ def signature(shingles: np.ndarray, places: int = BANDS * PLACES) -> np.ndarray:
     time = np.zeros(len(seed))
     first = np.full(places, np.inf)
     identity = np.zeros(places, np.uint64)
-    step = np.uint64(0)
+    step = 0
     while len(seed):
-        step += np.uint64(1)
-        point = mix(seed + step * STRIDE)
-        time = time - np.log(_uniform(point)) / rate
-        which = mix(point ^ GOLDEN)
-        place = (which % np.uint64(places)).astype(np.int64)
-        mark = floor + np.ceil(_uniform(mix(which)) * rate)
-        good = np.flatnonzero((mark <= top) & (time < first[place]))
-        good = good[np.argsort(-time[good], kind="stable")]  # of several in one place, the earliest is written last
-        first[place[good]] = time[good]
-        identity[place[good]] = point[good]
+        # Few processes must fill all places: take more points of each at once.
+        steps = np.arange(step + 1, step + 2 + POINTS // len(seed), dtype=np.uint64)
+        step += len(steps)
+        points = mix(seed[:, None] + steps * GOLDEN)
+        times = time[:, None] + np.cumsum(-np.log(_uniform(points)), axis=1) / rate[:, None]
+        which = mix(points ^ GOLDEN)
+        places_of = (which % np.uint64(places)).astype(np.int64)
+        good = times < first[places_of]
+        if low > 1:
+            good &= floor[:, None] + np.ceil(_uniform(mix(which)) * rate[:, None]) <= top[:, None]
+        at, place, point = times[good], places_of[good], points[good]
+        order = np.argsort(-at, kind="stable")  # of several in one place, the earliest is written last
+        first[place[order]] = at[order]
+        identity[place[order]] = point[order]
+        time = times[:, -1]
         going = time < first.max()
         seed, rate, floor, top, time = seed[going], rate[going], floor[going], top[going], time[going]
     return identity
