@@ -16,6 +16,7 @@ import heapq
 import math
 import re
 from array import array
+from bisect import insort
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -92,7 +93,9 @@ class Vocabulary:
                         reach[end] = base + piece[1]
                 elif piece == 0:
                     break
-        found, order = [], 0
+        # Every open state is the end of at least one segmentation with just its
+        # estimate, so a state behind the best few of them can be left out.
+        found, order, ahead = [], 0, [-reach[n]]
         queue = [(-reach[n], 0, n, 0.0, None)]
         while queue and len(found) < self.best:
             total, _, at, behind, path = heapq.heappop(queue)
@@ -103,9 +106,18 @@ class Vocabulary:
                     path = path[1]
                 found.append((-total, tuple(ids)))
                 continue
+            carried = False
             for start, score, ids in arcs[at]:
+                cost = -(reach[start] + score + behind)
+                if not carried and cost - total < 1e-6:
+                    carried = True  # the same segmentation, one piece further
+                elif len(ahead) < self.best or cost < ahead[-1]:
+                    insort(ahead, cost)
+                    del ahead[self.best :]
+                else:
+                    continue
                 order += 1
-                heapq.heappush(queue, (-(reach[start] + score + behind), order, start, score + behind, (ids, path)))
+                heapq.heappush(queue, (cost, order, start, score + behind, (ids, path)))
         return found
 
     def word(self, word: str) -> Found:
