@@ -34,6 +34,17 @@ RADIUS = BLOCKS - 1
 #: Benchmark items held in memory at once. Documents are read once for every
 #: so many items.
 ITEMS_AT_ONCE = 50_000
+#: Windows and items compared by fingerprint at once, to bound memory.
+PAIRS_AT_ONCE = 1 << 20
+
+_SHIFTS = np.arange(0, 64, 64 // BLOCKS, dtype=np.uint64)
+
+
+class Index(NamedTuple):
+    """Items of one length, to be found by any block of their fingerprint."""
+
+    order: np.ndarray  # the items sorted by each block's value
+    bounds: np.ndarray  # where each value of each block begins in ``order``
 
 
 class Items(NamedTuple):
@@ -44,8 +55,7 @@ class Items(NamedTuple):
     shingles: list[np.ndarray]
     known: np.ndarray  # all shingles, sorted
     prints: np.ndarray  # SimHash fingerprints
-    order: np.ndarray  # items sorted by each block's value
-    bounds: np.ndarray  # where each value of each block begins in ``order``
+    by_length: dict[int, Index]
 
 
 def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -58,8 +68,17 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return np.packbits(ones, axis=1).view(np.uint64).ravel()
 
 
-def _block(prints: np.ndarray, i: int) -> np.ndarray:
-    return ((prints >> np.uint64(4 * i)) & np.uint64(15)).astype(np.int64)
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """The value of every block of every fingerprint."""
+    return ((prints[:, None] >> _SHIFTS) & np.uint64(15)).astype(np.int64)
+
+
+def _index(items: np.ndarray, prints: np.ndarray) -> Index:
+    """Index some items by the blocks of their fingerprints."""
+    blocks = _blocks(prints[items]).T
+    order = np.argsort(blocks, axis=1, kind="stable")
+    bounds = [np.searchsorted(block[o], np.arange(17)) for block, o in zip(blocks, order)]
+    return Index(items[order], np.array(bounds))
 
 
 def prepare(table: pa.Table) -> Items:
@@ -71,34 +90,35 @@ def prepare(table: pa.Table) -> Items:
     spans = [spans[i] for i in rows]
     prints = np.array([fingerprints(w, np.zeros(1, np.int64), len(w))[0] for w in spans], np.uint64)
     shingles = [shingle(w, SHINGLE_WORDS) for w in spans]
-    blocks = [_block(prints, i) for i in range(BLOCKS)]
-    order = np.array([np.argsort(b, kind="stable") for b in blocks]).reshape(BLOCKS, -1)
-    bounds = np.array([np.searchsorted(b[o], np.arange(17)) for b, o in zip(blocks, order)])
+    lengths = np.array([len(w) for w in spans], np.int64)
     return Items(
         table["item_id"].to_numpy()[rows] if rows else np.zeros(0, np.int64),
-        np.array([len(w) for w in spans], np.int64),
+        lengths,
         shingles,
         np.unique(np.concatenate(shingles)) if rows else np.zeros(0, np.uint64),
         prints,
-        order,
-        bounds,
+        {int(n): _index(np.flatnonzero(lengths == n), prints) for n in np.unique(lengths)},
     )
 
 
 def _within_radius(items: Items, prints: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
     """Every window and item of this length whose fingerprints differ in at
-    most ``RADIUS`` bits, through the index of blocks."""
-    for window, fingerprint in enumerate(prints):
-        found = [
-            items.order[i, items.bounds[i, v] : items.bounds[i, v + 1]]
-            for i in range(BLOCKS)
-            for v in [int(fingerprint >> np.uint64(4 * i)) & 15]
-        ]
-        near = np.unique(np.concatenate(found))
-        near = near[items.lengths[near] == length]
-        near = near[np.bitwise_count(items.prints[near] ^ fingerprint) <= RADIUS]
-        for item in near:
-            yield window, int(item)
+    most ``RADIUS`` bits, through the index of blocks, in the windows' order."""
+    index, values, block = items.by_length[length], _blocks(prints), np.arange(BLOCKS)
+    first = index.bounds[block, values]
+    count = index.bounds[block, values + 1] - first
+    sums = np.cumsum(count.sum(1))
+    low = 0
+    while low < len(prints):
+        before = sums[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(sums, before + PAIRS_AT_ONCE, side="right")))
+        found = count[low:high].ravel()
+        cell = np.repeat(np.arange(len(found)), found)  # a window's block
+        place = np.arange(len(cell)) - (np.cumsum(found) - found - first[low:high].ravel())[cell]
+        window, item = low + cell // BLOCKS, index.order[cell % BLOCKS, place]
+        near = np.bitwise_count(items.prints[item] ^ prints[window]) <= RADIUS
+        yield from sorted(set(zip(window[near].tolist(), item[near].tolist())))
+        low = high
 
 
 def passages(words: np.ndarray, items: Items) -> dict[int, tuple[float, int]]:
