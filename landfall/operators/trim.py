@@ -24,6 +24,13 @@ def check_counts(h, t, short_file: str = "keep") -> None:
         raise ValueError(f"short_file must be one of {SHORT_FILE_MODES}, not {short_file!r}")
 
 
+def check_catalog_counts(specs: DataFrame) -> None:
+    """Reject negative counts held in a catalog before any data is read."""
+    bad = specs.where((F.col("header_lines") < 0) | (F.col("trailer_lines") < 0)).select("feed").collect()
+    if bad:
+        raise ValueError(f"negative header or trailer count for feeds {sorted(r.feed for r in bad)}")
+
+
 def keep_position(pos: Column, n: Column, h, t, short_file: str = "keep") -> Column:
     """Predicate for a record at ``pos`` of a file of ``n`` records.  ``h`` and
     ``t`` are ints or per-row columns (null counts as 0)."""

@@ -39,10 +39,7 @@ def _positional_files(spark: SparkSession, folder: str) -> DataFrame:
     specs = tables.feed_specs(spark, folder).where(
         (F.col("layout") == "positional") & (F.col("store") == "feed_files")
     ).select("feed", "header_lines", "trailer_lines")
-    # Counts come from the catalog; reject negative ones before any data is read.
-    bad = specs.where((F.col("header_lines") < 0) | (F.col("trailer_lines") < 0)).select("feed").collect()
-    if bad:
-        raise ValueError(f"negative header or trailer count for feeds {sorted(r.feed for r in bad)}")
+    trim.check_catalog_counts(specs)
     return tables.feed_files(spark, folder).join(F.broadcast(specs), "feed")
 
 
@@ -459,6 +456,12 @@ def header_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_schema_check(tables.feed_lines(spark, folder), tables.feed_specs(spark, folder))
 
 
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    changing = tables.feed_layouts(spark, folder).where(F.col("layout") == "header").select("feed")
+    changed = tables.change_lines(spark, folder).join(F.broadcast(changing), "feed", "left_semi")
+    return reports.feed_schema_drift(_layout_lines(spark, folder, "header").unionByName(changed))
+
+
 def feed_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_volume_daily(
         tables.deliveries(spark, folder), tables.feed_lines(spark, folder), tables.feed_files(spark, folder)

@@ -538,6 +538,25 @@ cmp AS (SELECT path, feed, header,
 SELECT path, feed, header, mm IS NULL AS matches, CAST(mm AS INTEGER) AS first_mismatch FROM cmp"""
 BY_JOB["header_schema_check"] = HEADER_SCHEMA_CHECK
 
+FEED_SCHEMA_DRIFT = f"""WITH l AS (
+  SELECT * FROM feed_lines WHERE feed IN (SELECT feed FROM feed_specs WHERE layout = 'header')
+  UNION ALL BY NAME
+  SELECT * FROM change_lines WHERE feed IN (SELECT feed FROM feed_layouts WHERE layout = 'header')),
+p AS (SELECT feed, path, byte_offset, line, {split_sql('line')} AS f, min(byte_offset) OVER (PARTITION BY path) AS h
+      FROM l WHERE NOT regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]*$')),
+files AS (SELECT feed, path, min(line) FILTER (WHERE byte_offset = h) AS header,
+                 coalesce(list(DISTINCT len(f)) FILTER (WHERE byte_offset > h AND f IS NOT NULL), []) AS widths
+          FROM p GROUP BY feed, path),
+days AS (SELECT feed, TRY_CAST(split_part(path, '/', 3) AS DATE) AS business_date, header, count(*) AS files,
+                list_sort(list_distinct(flatten(list(widths)))) AS data_widths
+         FROM files GROUP BY ALL),
+named AS (SELECT *, {split_sql('header')} AS names FROM days)
+SELECT feed, business_date, header, files, CAST(len(names) AS INTEGER) AS width, data_widths,
+       CASE WHEN names IS NOT NULL THEN min(business_date) OVER (
+         PARTITION BY feed, list_transform(names, lambda x: lower(x))) END AS first_seen
+FROM named"""
+BY_JOB["feed_schema_drift"] = FEED_SCHEMA_DRIFT
+
 _ALIGNED = "CASE WHEN f IS NULL OR len(f) < 7 THEN NULL WHEN align = 'right' THEN list_slice(f, len(f) - 6, len(f)) ELSE list_slice(f, 1, 7) END"
 
 INGEST_CATALOG = f"""WITH {SCHEMA_FIELDS_CTE}, {_MARKER_PARSED}, {_HEADER_PARSED}, {EXPLODED},

@@ -7,7 +7,9 @@ one; results have one row per file or per (feed, field), which is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import decode as dec
@@ -371,6 +373,53 @@ def header_schema_check(lines: DataFrame, specs: DataFrame, delimiter: str = "|"
     )
 
 
+def feed_schema_drift(lines: DataFrame, delimiter: str = "|") -> DataFrame:
+    """``feed, business_date, header, files, width, data_widths, first_seen``
+    per header feed, day and spelling of the header line, to catch a partner
+    changing its layout.
+
+    ``files`` carry that header, which has ``width`` names (null when it is
+    malformed); their data lines have ``data_widths`` fields.  ``first_seen``
+    is the feed's earliest day with the same names in the same order, ignoring
+    quotes and ASCII letter case.  Files without a header line are left out,
+    and a path without a date has a null ``business_date``.
+
+    Lines are counted per file and width first; only header lines are read
+    again for their text.
+    """
+    filled = lines.where(~header.is_blank(F.col("line"))).select("feed", "path", "byte_offset", "line")
+    width = F.when(F.col("fields").isNotNull(), F.size("fields")).alias("width")
+    per_width = with_fields(filled, "line", "fields", delimiter).groupBy("feed", "path", width).agg(
+        F.min("byte_offset").alias("first"), F.max("byte_offset").alias("last")
+    )
+    per_file = per_width.groupBy("feed", "path").agg(
+        F.min("first").alias("byte_offset"), F.collect_list(F.struct("width", "last")).alias("seen")
+    ).checkpoint()
+    keys = bounded_broadcast(per_file.select("path", "byte_offset"), ["path"])
+    heads = filled.join(keys, ["path", "byte_offset"], "left_semi").groupBy("path").agg(F.min("line").alias("header"))
+    # Of the lines as wide as the header, only those after it are data.
+    data = F.filter("seen", lambda s: (s["last"] > F.col("byte_offset")) & s["width"].isNotNull())
+    day = F.get(F.split("path", "/"), F.lit(2))
+    files = per_file.join(heads, "path").select(
+        "feed",
+        F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(day)).alias("business_date"),
+        "header",
+        F.array_sort(F.transform(data, lambda s: s["width"])).alias("widths"),
+    )
+    spellings = files.groupBy("feed", "business_date", "header").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("widths")))).alias("data_widths"),
+    )
+    named = with_fields(spellings, "header", "fields", delimiter).withColumn(
+        "names", F.transform("fields", lambda f: F.translate(f, ascii_uppercase, ascii_lowercase))
+    )
+    earliest = F.min("business_date").over(Window.partitionBy("feed", "names"))
+    return named.select(
+        "feed", "business_date", "header", "files", width, "data_widths",
+        F.when(F.col("fields").isNotNull(), earliest).alias("first_seen"),
+    )
+
+
 _DATE_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 

@@ -1,12 +1,14 @@
 """Readers for the landing-zone tables.
 
-The landing zone is described by four tables, each a Parquet dataset:
+The landing zone is described by these tables, each a Parquet dataset:
 
 * ``feed_specs``  the job catalog, one row per feed.
 * ``feed_lines``  physical lines of line-oriented files: path, byte_offset,
   line, feed.  A file's lines ordered by byte_offset are the file.
 * ``feed_files``  whole files: path, content, feed.
 * ``deliveries``  the transfer log.
+* ``feed_layouts``  dated schemas of feeds whose layout changes over time.
+* ``change_lines``  the lines of those feeds, as in ``feed_lines``.
 
 Readers take the folder holding the tables; filters and projections applied
 by callers are pushed into the Parquet scan by Catalyst.
@@ -50,3 +52,11 @@ def feed_files(spark: SparkSession, folder: str, feed: str | None = None, tasks:
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "deliveries")
+
+
+def feed_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_layouts")
+
+
+def change_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "change_lines")

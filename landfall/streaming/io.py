@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources import storage
 from landfall.sources.avro import AVRO_FORMAT, read_avro
+from landfall.sources.tables import table_path
 
 BATCH_PREFIX = "batch-"
 
@@ -13,9 +14,13 @@ BATCH_PREFIX = "batch-"
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files named ``<name>*.parquet`` arriving in
-    ``folder``.  The schema is taken from the files already there."""
+    """Stream the Parquet files of a table as they arrive: the part files of
+    the folder ``<name>.parquet`` if there is one, else the files named
+    ``<name>*.parquet`` in ``folder``.  The schema is taken from the files
+    already there."""
     glob = f"{name}*.parquet"
+    if storage.is_folder(spark, table_path(folder, name)):
+        folder, glob = table_path(folder, name), "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_specs", "feed_lines", "feed_files", "deliveries", "events", "customer", "orders", "documents", "lineitem")
+TABLES = (
+    "feed_specs", "feed_lines", "feed_files", "deliveries", "feed_layouts", "change_lines",
+    "events", "customer", "orders", "documents", "lineitem",
+)
 
 
 def data_dir(scale: str) -> str:

@@ -4,13 +4,14 @@ catalog runs end with the same result however often they are stopped."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff, duckdb_rows
 from landfall.plans import catalog, feeds, jobs
 from landfall.plans.incremental import DeliveryLoader, cutoffs_for
 from landfall.plans.reference_sql import BY_JOB
-from landfall.sources import tables
+from landfall.sources import storage, tables
 from landfall.sources.avro import read_avro
 from landfall.streaming import io, jobs as sjobs
 
@@ -169,3 +170,39 @@ def test_stream_quarantine_and_trailer_check_survive_restarts(spark, scratch, sf
     assert not diff([tuple(r) for r in got_v.collect()], [tuple(r) for r in want_v.collect()])
     hub = io.read_batches(spark, os.path.join(scratch, "t", "warehouse", "posts_hub"))
     assert hub.count() == feeds.read_feed(spark, sf001, feeds.spec_of(spark, sf001, "posts_hub")).count()
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch, sf001):
+    tables.feed_lines(spark, sf001).repartition(3).write.parquet(tables.table_path(scratch, "feed_lines"))
+    spec = feeds.spec_of(spark, sf001, "posts_hub")
+    lines = io.stream_table(spark, scratch, "feed_lines", max_files_per_trigger=1)
+    got = sjobs.stream_marked(lines, spec, spec.schema(spark), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in feeds.read_feed(spark, sf001, spec).collect()])
+
+
+def test_reload_resumes_after_a_stop_while_replacing_a_batch(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.1")
+    spec = feeds.spec_of(spark, folder, "posts_r01")
+    log, lines = tables.deliveries(spark, folder), tables.feed_lines(spark, folder)
+    arrivals = log.join(lines.where("feed = 'posts_r01'").select("path").distinct(), "path", "left_semi").groupBy("path")
+    spans = arrivals.agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    redelivered = spans.where("first < last").orderBy("path").first()
+    cuts = [redelivered["first"], cutoffs_for(log, "posts_r01")[-1]]
+    rename, aside = storage.rename, []
+
+    def stopping(session, source, target):
+        if aside:  # the old batch was moved away, the new one is not in place yet
+            raise InterruptedError
+        if ".replaced-" in target:
+            aside.append(target)
+        return rename(session, source, target)
+
+    monkeypatch.setattr(storage, "rename", stopping)
+    with pytest.raises(InterruptedError):
+        for cut in cuts:
+            DeliveryLoader(spark, spec, lines, log, scratch, "reload").run(cut)
+    monkeypatch.undo()
+    again = DeliveryLoader(spark, spec, lines, log, scratch, "reload")
+    again.run(cuts[-1])
+    got = again.read_target().select("path", "account", "message", "posted_s")
+    assert not diff([tuple(r) for r in got.collect()], _want_deliveries(folder))
