@@ -6,8 +6,10 @@ estimate for an A* search, which therefore finds the segmentations in order of
 their score without a detour. Characters that no piece covers become bytes, so
 decoding gives back every text exactly.
 
-No piece spans the border before a space, so a text's words are searched one by
-one and remembered. The best segmentations of the text combine those words'.
+No piece spans the border before a space, so a text's words can be segmented
+apart from each other. The forward pass runs over all new words of many texts at
+once and also tells what each word's second best segmentation loses. Only the
+words that lose least can differ in the text's best few, and only they are searched.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from array import array
 from bisect import insort
 from collections.abc import Iterator
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.common import text_of
+from landfall.llm.lattice import Lattice
 
 MARK = "▁"  # stands for a space in pieces
 BEST = 3
@@ -36,18 +38,9 @@ REMEMBERED = 400_000
 _WORD = re.compile(" *[^ ]+| +")
 
 
-class Found(NamedTuple):
-    """The segmentations of a word: ids of the best as bytes, its score, and the
-    others with what they lose against it."""
-
-    ids: bytes
-    score: float
-    loss: float  # of the second best
-    others: tuple[tuple[float, tuple[int, ...]], ...]
-
-
 class Vocabulary:
-    """The pieces of a SentencePiece model, and a memory of segmented words."""
+    """The pieces of a SentencePiece model, and a memory of segmented words: ids
+    of the best segmentation, its score, and what the second best loses."""
 
     def __init__(self, model_file: str, best: int = BEST):
         from sentencepiece import SentencePieceProcessor
@@ -72,7 +65,8 @@ class Vocabulary:
         self.begun: dict[str, tuple[int, float] | None] = {p[:i]: None for p in self.pieces for i in range(1, len(p))}
         self.begun.update(self.pieces)
         self.lowest = min(score for _, score in self.pieces.values()) - 10.0
-        self.words: dict[str, Found] = {}
+        self.lattice = Lattice(self.pieces, self.bytes, self.lowest)
+        self.words: dict[str, tuple[bytes, float, float]] = {}
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of a word with their scores, best first."""
@@ -120,38 +114,55 @@ class Vocabulary:
                 heapq.heappush(queue, (cost, order, start, score + behind, (ids, path)))
         return found
 
-    def word(self, word: str) -> Found:
-        """Segment a word that follows a space, and remember it."""
-        (score, ids), *others = self.search(" " + word)
-        others = tuple((score - s, i) for s, i in others)
-        known = Found(array("i", ids).tobytes(), score, others[0][0] if others else math.inf, others)
-        if len(self.words) >= REMEMBERED:
+    def _learn(self, words: list[str]) -> None:
+        """Segment words that follow a space, and remember them."""
+        spaced = [" " + w for w in words]
+        quick = [w for w in spaced if self.lattice.fits(w)]
+        self.words.update(zip((w[1:] for w in quick), self.lattice.best(quick)))
+        for word in spaced:
+            if word[1:] not in self.words:
+                (score, ids), *others = self.search(word)
+                loss = score - others[0][0] if others else math.inf
+                self.words[word[1:]] = (array("i", ids).tobytes(), score, loss)
+
+    def _others(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The next best segmentations of a word, with what they lose."""
+        own, score, _ = self.words[word]
+        best = tuple(np.frombuffer(own, "<i4").tolist())
+        return [(score - s, ids) for s, ids in self.search(" " + word) if ids != best][: self.best - 1]
+
+    def encode_all(self, texts: list[str]) -> Iterator[tuple[bytes, float, list[dict]]]:
+        """For each text the ids of the best segmentation, its score, and the next
+        best ones as changes to it: ``length`` ids from ``at`` on are replaced by
+        ``ids``."""
+        parts = []
+        for text in texts:
+            if "  " in text or text[:1] == " " or text[-1:] == " ":
+                parts.append([w[1:] for w in _WORD.findall(" " + text)])  # a word takes all spaces before it
+            else:
+                parts.append(text.split(" ") if text else [])
+        used = set().union(*parts)
+        new = used.difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED:
             self.words.clear()
-        self.words[word] = known
-        return known
+            new = used
+        self._learn(sorted(new))
+        return map(self._encode, parts)
 
-    def encode(self, text: str) -> tuple[bytes, float, list[dict]]:
-        """Ids of the best segmentation, its score, and the next best ones as
-        changes to it: ``length`` ids from ``at`` on are replaced by ``ids``."""
-        if not text:
+    def _encode(self, parts: list[str]) -> tuple[bytes, float, list[dict]]:
+        if not parts:
             return b"", 0.0, []
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            parts = [w[1:] for w in _WORD.findall(" " + text)]  # a word takes all spaces before it
-        else:
-            parts = text.split(" ")
-        known = self.words.get
-        words = [known(w) or self.word(w) for w in parts]
-        ids, scores, losses, _ = zip(*words)
-        losses, score = np.array(losses), float(sum(scores))
-        some = np.argsort(losses, kind="stable")[: self.best - 1] if len(words) > self.best else range(len(words))
+        ids, scores, losses = zip(*map(self.words.__getitem__, parts))
+        score = float(sum(scores))
+        some = np.argsort(np.array(losses), kind="stable")[: self.best - 1].tolist()
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for i in some:  # only the words that lose least can be in the best few
-            changed = [(lost + own, (*path, (int(i), ids))) for lost, path in ways for own, ids in words[i].others]
+        for i in some:
+            changed = [(lost + own, (*path, (i, new))) for lost, path in ways for own, new in self._others(parts[i])]
             ways = heapq.nsmallest(self.best, ways + changed)
         others = []
         for lost, path in ways[1:]:
             changes = [
-                {"at": sum(len(w.ids) for w in words[:i]) // 4, "length": len(words[i].ids) // 4, "ids": list(new)}
+                {"at": sum(map(len, ids[:i])) // 4, "length": len(ids[i]) // 4, "ids": list(new)}
                 for i, new in sorted(path)
             ]
             others.append({"score": score - lost, "changes": changes})
@@ -191,9 +202,8 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST) -> DataFrame:
             for low in range(0, len(whole), 500):
                 batch = whole.slice(low, 500)
                 ids, scores, others, exact = [], [], [], []
-                for value in batch["text"]:
-                    text = value.as_py()
-                    own, score, more = own_words.encode(text)
+                texts = batch["text"].to_pylist()
+                for text, (own, score, more) in zip(texts, own_words.encode_all(texts)):
                     flat = np.frombuffer(own, "<i4")
                     ids.append(flat)
                     scores.append(score)
