@@ -49,7 +49,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.parts = _Known(self, "")
         self.words = _Known(self, " ")
@@ -140,7 +139,8 @@ def write_tokens(
     """Encode ``docs`` into Arrow files in ``folder``; returns one row per file.
 
     Files follow each other in ``doc_id`` order, missing ids first. Missing texts
-    count as empty and hold only the end id. Repeated rows are all written. Other
+    count as empty and hold only the end id. Special tokens named in a text get
+    their ids, as the tokenizer's file has it. Repeated rows are all written. Other
     columns are ignored. An empty table gives no files. A file appears under its
     name only when complete, so a repeated task leaves no part of a file.
     """
