@@ -119,6 +119,11 @@ class RecordSchema:
 _RESOLVED: dict[str, RecordSchema] = {}
 
 
+def load_schema(spark: SparkSession, path: str) -> str:
+    """The JSON text of a schema file in any store that Spark reads."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def resolve_schema(spark: SparkSession, schema_json: str) -> RecordSchema:
     """Resolve one schema's fields, failing before any data is read when a
     field type is unsupported.  Results are remembered per schema text for

@@ -202,22 +202,19 @@ def file_fingerprints_lines(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_whole_files(files: DataFrame) -> DataFrame:
-    """``path, feed, same_as`` among whole files (see :func:`duplicate_files`)."""
+    """``path, feed, same_as`` among whole files (see :func:`duplicate_files`).
+
+    Texts are equal when their SHA-256 and length are, so each is read once and
+    none is moved, however many copies a file has."""
     fp = files.select(
         "path", "feed", F.sha2("content", 256).alias("h"), F.length("content").alias("len")
     )
     grp = fp.groupBy("feed", "h", "len").agg(
         F.min("path").alias("same_as"), F.count(F.lit(1)).alias("k")
     ).where(F.col("k") >= 2)
-    cand = fp.join(grp, ["feed", "h", "len"]).where(F.col("path") != F.col("same_as"))
-    pairs = bounded_broadcast(cand.select("path", "feed", "same_as"), ["path", "same_as"])
-    reps = bounded_broadcast(pairs.select(F.col("same_as").alias("path")).distinct(), ["path"])
-    # Only candidate files' texts are read for the exact comparison.
-    a = files.select("path", F.col("content").alias("_c")).join(pairs, "path")
-    b = files.select("path", F.col("content").alias("_rc")).join(reps, "path").withColumnRenamed(
-        "path", "same_as"
+    return fp.join(grp, ["feed", "h", "len"]).where(F.col("path") != F.col("same_as")).select(
+        "path", "feed", "same_as"
     )
-    return a.join(b, "same_as").where(F.col("_c") == F.col("_rc")).select("path", "feed", "same_as")
 
 
 def duplicate_line_files(lines: DataFrame) -> DataFrame:
@@ -261,10 +258,9 @@ def duplicate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     text in the same feed and store, except the smallest path of each group,
     which every other member points to.
 
-    Files are grouped by a fingerprint (content digest for whole files, a
-    128-bit order-sensitive sum for line-held files); membership is then
-    confirmed by exact comparison with the group's smallest path, so a hash
-    collision can never produce a false match.
+    Whole files are grouped by SHA-256 and length. Line-held files are grouped
+    by a 128-bit order-sensitive sum, and then each is compared line by line with
+    the group's smallest path.
     """
     return duplicate_whole_files(files).unionByName(duplicate_line_files(lines))
 

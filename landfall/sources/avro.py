@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall.sources import storage
 
@@ -36,15 +37,25 @@ def read_avro(spark: SparkSession, path: str, recursive: bool = False) -> DataFr
 def compact(df: DataFrame, num_files: int | None = 1) -> DataFrame:
     """Arrange ``df`` so that writing it produces ``num_files`` files.
 
-    ``repartition`` (not ``coalesce``) is used so that the work upstream of
-    the write keeps its parallelism and only the final rows move; ``None``
-    leaves the partitioning alone and every task writes its own file.
+    The work upstream of the write keeps its parallelism and only the final
+    rows move; ``None`` leaves the partitioning alone and every task writes its
+    own file. For several files, the rows are kept in a checkpoint, numbered
+    and dealt out by their numbers, so no file stays empty as long as there
+    are enough rows.
     """
     if num_files is None:
         return df
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
-    return df.repartition(num_files)
+    if num_files == 1:
+        return df.repartition(1)
+    kept = df.select(F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("row")).checkpoint()
+    in_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the upper bits hold the partition
+    numbered = kept.select("row", F.spark_partition_id().alias("part"), in_part.alias("at"))
+    counts = numbered.groupBy("part").agg(F.count("*").alias("n"))  # a row per partition
+    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    number = F.pmod(F.col("before") + F.col("at"), F.lit(num_files)).cast("int")
+    return numbered.join(F.broadcast(before), "part").repartitionById(num_files, number).select("row.*")
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from landfall.functions.avro_schema import load_schema
 from landfall.plans import jobs
 from landfall.sources import text
 from landfall.sources.avro import read_avro, write_avro
@@ -162,3 +163,17 @@ def test_catalog_load_keeps_record_name_and_nullable_columns(spark, sf001, scrat
     back = read_avro(spark, res.path)
     assert all(f.nullable for f in back.schema.fields)
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["string", "string", "bigint"]
+
+
+def test_every_file_gets_a_row_when_there_are_enough(spark, scratch):
+    df = spark.range(8, numPartitions=8).withColumn("part", F.lit("x"))
+    write_avro(df, f"{scratch}/eight", num_files=8)
+    assert len([f for f in os.listdir(f"{scratch}/eight") if f.endswith(".avro")]) == 8
+    assert sorted(r["id"] for r in read_avro(spark, f"{scratch}/eight").collect()) == list(range(8))
+
+
+def test_schema_is_read_from_a_path(spark, scratch):
+    text = '{"type": "record", "name": "r",\n "fields": [{"name": "id", "type": "int"}]}'
+    with open(f"{scratch}/r.avsc", "w") as f:
+        f.write(text)
+    assert load_schema(spark, f"{scratch}/r.avsc") == text
