@@ -1,14 +1,21 @@
 """Encoding texts with a SentencePiece vocabulary, with the best few segmentations.
 
-A text is a lattice of the vocabulary's pieces. Going forward, the best score
-up to each position is found; going backward, these scores are an exact
-estimate for an A* search, which therefore finds the segmentations in order of
-their score without a detour. Characters that no piece covers become bytes, so
-decoding gives back every text exactly.
+The best segmentation is always the model's own, as the sentencepiece library
+gives it. The next best come from a lattice of the vocabulary's pieces, by their
+log probabilities. Going forward, the best score up to each position is found;
+going backward, these scores are an exact estimate for an A* search, which
+therefore finds the segmentations in order of their score without a detour.
+Characters that no piece covers become bytes, so decoding gives back every text
+exactly.
+
+A model made of merges scores its pieces by the turn in which they were merged.
+Frequent pairs are merged first, so a piece's probability is taken as
+proportional to one over its rank. Such a model's own segmentation need not be
+the likeliest; one that is likelier counts as equally good, not as better.
 
 No piece spans the border before a space, so a text's words can be segmented
-apart from each other. The forward pass runs over all new words of many texts at
-once and also tells what each word's second best segmentation loses. Only the
+apart from each other. The lattice takes all new words of many texts at once and
+tells what each word's second best segmentation loses. Only the
 words that lose least can differ in the text's best few, and only they are searched.
 """
 
@@ -21,6 +28,7 @@ from array import array
 from bisect import insort
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,25 +46,36 @@ REMEMBERED = 400_000
 _WORD = re.compile(" *[^ ]+| +")
 
 
+def log_probabilities(scores: list[float]) -> list[float]:
+    """Log probabilities of pieces from a model's scores. Whole numbers are the
+    ranks of merges; other scores are log probabilities already."""
+    if any(score != int(score) for score in scores):
+        return scores
+    rank = np.empty(len(scores))
+    rank[np.argsort(-np.array(scores), kind="stable")] = np.arange(1, len(scores) + 1)
+    return (-np.log(rank) - np.log((1 / rank).sum())).tolist()
+
+
 class Vocabulary:
-    """The pieces of a SentencePiece model, and a memory of segmented words: ids
-    of the best segmentation, its score, and what the second best loses."""
+    """The pieces of a SentencePiece model with their log probabilities, and a
+    memory of segmented words: ids of the model's own segmentation, its score, and
+    what the next best loses."""
 
     def __init__(self, model_file: str, best: int = BEST):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.best = best
+        self.model, self.best = model, best
+        own = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces: dict[str, tuple[int, float]] = {}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.text = [b""] * model.get_piece_size()
-        for i in range(model.get_piece_size()):
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
-                piece = model.id_to_piece(i)
-                if MARK in piece.lstrip(MARK):
-                    raise ValueError("pieces that hold a space after other characters are not supported")
-                self.pieces[piece.replace(MARK, " ")] = (i, model.get_score(i))
-                self.text[i] = piece.replace(MARK, " ").encode()
+        for i, score in zip(own, log_probabilities([model.get_score(i) for i in own])):
+            piece = model.id_to_piece(i)
+            if MARK in piece.lstrip(MARK):
+                raise ValueError("pieces that hold a space after other characters are not supported")
+            self.pieces[piece.replace(MARK, " ")] = (i, score)
+            self.text[i] = piece.replace(MARK, " ").encode()
         if model.unk_id() in self.bytes:
             raise ValueError("the vocabulary has no pieces for single bytes")
         for b, i in enumerate(self.bytes):
@@ -65,6 +84,9 @@ class Vocabulary:
         self.begun: dict[str, tuple[int, float] | None] = {p[:i]: None for p in self.pieces for i in range(1, len(p))}
         self.begun.update(self.pieces)
         self.lowest = min(score for _, score in self.pieces.values()) - 10.0
+        self.scores = np.full(len(self.text), self.lowest)
+        for i, score in self.pieces.values():
+            self.scores[i] = score
         self.lattice = Lattice(self.pieces, self.bytes, self.lowest)
         self.words: dict[str, tuple[bytes, float, float]] = {}
 
@@ -114,25 +136,56 @@ class Vocabulary:
                 heapq.heappush(queue, (cost, order, start, score + behind, (ids, path)))
         return found
 
+    def own(self, words: list[str]) -> list[list[int]]:
+        """The model's own segmentations of words that follow a space."""
+        found = self.model.encode([w.replace(MARK, self._stand_in(w)) if MARK in w else w for w in words])
+        for i, word in enumerate(words):
+            if not word:
+                found[i] = [self.pieces[" "][0]]
+            elif MARK in word:
+                other, mark = ([self.bytes[b] for b in c.encode()] for c in (self._stand_in(word), MARK))
+                ids, at = found[i], 0
+                while at < len(ids):
+                    if ids[at : at + len(other)] == other:
+                        ids[at : at + len(other)] = mark
+                        at += len(mark)
+                    else:
+                        at += 1
+        return found
+
+    def _stand_in(self, word: str) -> str:
+        """A character that neither the word nor any piece holds. The model takes
+        the mark itself for a space, so this one is encoded in its place."""
+        return next(c for c in map(chr, range(0xE000, 0xF900)) if c not in word and c not in self.begun)
+
     def _learn(self, words: list[str]) -> None:
         """Segment words that follow a space, and remember them."""
+        own = self.own(words)
+        ends = np.cumsum([0, *map(len, own)])
+        flat = np.fromiter(chain.from_iterable(own), "<i4", ends[-1])
+        scores = np.add.reduceat(self.scores[flat], ends[:-1]).tolist() if words else []
+        data = flat.tobytes()
         spaced = [" " + w for w in words]
-        quick = [w for w in spaced if self.lattice.fits(w)]
-        self.words.update(zip((w[1:] for w in quick), self.lattice.best(quick)))
-        for word in spaced:
-            if word[1:] not in self.words:
-                (score, ids), *others = self.search(word)
-                loss = score - others[0][0] if others else math.inf
-                self.words[word[1:]] = (array("i", ids).tobytes(), score, loss)
+        fits = [self.lattice.fits(w) for w in spaced]
+        likeliest = iter(self.lattice.best([w for w, fit in zip(spaced, fits) if fit]))
+        for word, fit, a, b, score in zip(words, fits, (4 * ends).tolist(), (4 * ends[1:]).tolist(), scores):
+            ids = data[a:b]
+            if fit:
+                best, other, loss = next(likeliest)
+                if best == ids:
+                    other -= loss
+            else:
+                other = next((s for s, way in self.search(" " + word) if array("i", way).tobytes() != ids), -math.inf)
+            self.words[word] = (ids, score, score - other if other < score else 0.0)
 
     def _others(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The next best segmentations of a word, with what they lose."""
         own, score, _ = self.words[word]
         best = tuple(np.frombuffer(own, "<i4").tolist())
-        return [(score - s, ids) for s, ids in self.search(" " + word) if ids != best][: self.best - 1]
+        return [(max(0.0, score - s), ids) for s, ids in self.search(" " + word) if ids != best][: self.best - 1]
 
     def encode_all(self, texts: list[str]) -> Iterator[tuple[bytes, float, list[dict]]]:
-        """For each text the ids of the best segmentation, its score, and the next
+        """For each text the ids of the model's own segmentation, its score, and the next
         best ones as changes to it: ``length`` ids from ``at`` on are replaced by
         ``ids``."""
         parts = []
@@ -157,7 +210,8 @@ class Vocabulary:
         some = np.argsort(np.array(losses), kind="stable")[: self.best - 1].tolist()
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for i in some:
-            changed = [(lost + own, (*path, (i, new))) for lost, path in ways for own, new in self._others(parts[i])]
+            own_others = self._others(parts[i])
+            changed = [(lost + own, (*path, (i, new))) for lost, path in ways for own, new in own_others]
             ways = heapq.nsmallest(self.best, ways + changed)
         others = []
         for lost, path in ways[1:]:
@@ -184,7 +238,7 @@ OTHERS = "array<struct<score:double,changes:array<struct<at:int,length:int,ids:a
 
 def encode(docs: DataFrame, model_file: str, best: int = BEST) -> DataFrame:
     """Encode every document: its columns without ``text`` in the struct ``row``,
-    ``ids`` and ``score`` of the best segmentation, the next best as ``others``,
+    ``ids`` and ``score`` of the model's own segmentation, the next best as ``others``,
     and ``exact``, whether decoding the ids gives back the text.
 
     Missing texts count as empty and have no ids. Repeated rows are encoded one
