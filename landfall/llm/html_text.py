@@ -4,7 +4,8 @@ Pages of one host share a layout. So each page's containers are scored by the
 running text they hold, the best one votes with its generalised path of tags
 and classes, and the votes are counted per host. Each page is then read again
 with the path that won on its host; a page without that container uses its own
-best one.
+best one. Where the article goes on around a container, the one further out is
+taken, so headings, leads and closing paragraphs stay with their article.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th thead tfoot pre blockquote hr figcaption address caption center".split())
 _SKIPPED_TAGS = frozenset("head nav aside header footer form fieldset dialog".split())
+#: Containers that hold whole pages or articles. Their names tell what else is
+#: on the page, not what they are.
+_NEVER_SKIPPED = frozenset("html body main article".split())
+#: Containers that are parts of the text around them.
+_PARTS = frozenset("section table tbody td ul ol dl figure".split())
+#: Characters without links from which a text counts as a paragraph of an article
+#: wherever it stands.
+PARAGRAPH = 80
 #: Words in classes and ids of parts that aren't the article.
 _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
@@ -49,7 +58,12 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without those in menus, forms and the like."""
+    """The blocks of a page in order, without those in menus, forms and the like.
+    If the names of its parts leave nothing, they are not looked at."""
+    return _blocks(page, True) or _blocks(page, False)
+
+
+def _blocks(page: str, by_name: bool) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, generalised name, whether it is skipped
     parts: list[str] = []
@@ -89,7 +103,8 @@ def blocks(page: str) -> list[Block]:
                         pass
             elif not attributes.endswith("/"):
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-                skipped = bool(stack and stack[-1][2]) or tag in _SKIPPED_TAGS or bool(_SKIPPED_NAMES.search(names))
+                named = by_name and tag not in _NEVER_SKIPPED and bool(_SKIPPED_NAMES.search(names))
+                skipped = bool(stack and stack[-1][2]) or tag in _SKIPPED_TAGS or named
                 general = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).lower().split()))])
                 stack.append((tag, general, skipped))
     if parts and (clean := " ".join(html.unescape("".join(parts)).split())):
@@ -97,32 +112,66 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _whole(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The innermost container on a path that isn't just a part of another."""
+    while path and path[-1].split(".")[0] in _PARTS:
+        path = path[:-1]
+    return path
+
+
+def _widened(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``path`` that adds more article text than
+    other text. Text that stands in it directly belongs to the article, and so do
+    paragraphs in other containers."""
+    for depth in range(len(path) - 1, 0, -1):
+        outer = path[:depth]
+        if _whole(outer) != outer:
+            continue
+        article = other = 0
+        for block in found:
+            if block.path[:depth] == outer and block.path[: len(path)] != path:
+                plain = len(block.text) - 2 * block.linked
+                if plain >= PARAGRAPH or plain > 0 and _whole(block.path) == outer:
+                    article += plain
+                else:
+                    other += len(block.text)
+        if article > other:
+            path = outer
+    return path
+
+
 def best_path(found: list[Block]) -> tuple[str, float]:
-    """The container with the most running text, and its score.
+    """The container of the article, and its score; an empty path is the whole page.
 
     A block counts in full for its own container and a fifth less for each one
-    further out, so the innermost container that holds nearly all text wins.
+    further out, so the innermost container that holds nearly all text wins. From
+    there it is widened to the outermost one that adds article text.
     """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for block in found:
         worth = float(max(0, len(block.text) - 2 * block.linked))
-        for depth in range(len(block.path), 0, -1):
-            scores[block.path[:depth]] += worth
+        path = _whole(block.path)
+        while True:
+            scores[path] += worth
             worth *= 0.8
+            if not path:
+                break
+            path = _whole(path[:-1])
     if not scores:
         return "", 0.0
     path = max(scores, key=lambda p: (scores[p], p))
-    return " ".join(path), scores[path]
+    return " ".join(_widened(found, path)), scores[path]
 
 
 def text_in(found: list[Block], path: str) -> str:
-    """The text of the containers at ``path``; of the page's best one if it has none."""
+    """The text of the containers at ``path``, and of what the article adds around
+    them; of the page's best one if it has none."""
     wanted = tuple(path.split(" ")) if path else ()
-    own = [b.text for b in found if wanted and b.path[: len(wanted)] == wanted]
-    if not own and found:
-        wanted = tuple(best_path(found)[0].split(" ")) if best_path(found)[0] else ()
-        own = [b.text for b in found if b.path[: len(wanted)] == wanted]
-    return "\n\n".join(own)
+    if wanted and any(b.path[: len(wanted)] == wanted for b in found):
+        wanted = _widened(found, wanted)
+    else:
+        wanted = tuple(best_path(found)[0].split())
+    return "\n\n".join(b.text for b in found if b.path[: len(wanted)] == wanted)
 
 
 def extract(pages: DataFrame) -> DataFrame:
