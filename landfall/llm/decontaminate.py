@@ -1,6 +1,7 @@
 """Benchmark passages in documents.
 
-Documents are searched with windows as long as each benchmark item. A window
+Documents are searched with windows as long as each benchmark item; a shorter
+document is a single window. A window
 and an item match when their multisets of five-word shingles have a weighted
 Jaccard similarity of at least 0.8. Case and punctuation don't count.
 
@@ -136,6 +137,16 @@ def passages(words: np.ndarray, items: Items) -> dict[int, tuple[float, int]]:
         if not hits[-1]:
             continue
         lengths = items.lengths[np.minimum(items.lengths, SHINGLE_WORDS) == size]
+        for length in np.unique(lengths[lengths > len(words)]):
+            n = length - size + 1
+            # Shared shingles that a similarity needs, as a part of both texts' shingles.
+            if len(own) < SIMILARITY * n or hits[-1] < SIMILARITY / (1 + SIMILARITY) * (len(own) + n) - 1e-6:
+                continue
+            whole = fingerprints(words, np.zeros(1, np.int64), len(words))
+            for _, item in _within_radius(items, whole, int(length)):
+                same = multiset_similarity(own, items.shingles[item])
+                if same >= SIMILARITY:
+                    found[item] = (same, 0)
         for length in np.unique(lengths[lengths <= len(words)]):
             n = length - size + 1
             starts = np.flatnonzero(hits[n:] - hits[:-n] >= SIMILARITY * n)
