@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landfall.llm.common import text_of
 from landfall.llm.words import hash_words, joined_bytes, row_ranges
 
-#: Labelled documents the field is fitted to, as many of each label at most.
+#: Different labelled texts the field is fitted to, as many of each label at most.
 TRAINING_DOCUMENTS = 3000
 STEPS = 300
 PENALTY = 1e-3
@@ -154,8 +154,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Field | None:
     )
     features, found = [], []
     for label in (0, 1):
-        one = labelled.where(F.col("quality") == label).orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
-        texts = one.select("text").toArrow()["text"].combine_chunks()
+        different = labelled.where(F.col("quality") == label).select("text").distinct()
+        one = different.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
+        texts = one.toArrow()["text"].combine_chunks()
         for low, high in row_ranges(texts):
             rows, _, first = line_features(texts[low:high])
             features += [rows[a:b] for a, b in zip(first[:-1], first[1:])]
