@@ -192,7 +192,7 @@ def groups(docs: DataFrame) -> DataFrame:
 
     Candidates are texts that share a band. First, each is compared with the
     smallest one in its band, which settles most groups of copies. Bands whose
-    texts are still in several groups are then compared in full, in blocks of
+    texts these links, taken together, leave in several groups are then compared in full, in blocks of
     bounded size: a matrix product gives all similarities of a block, and only
     the links that connect it are returned. So no link between candidates is
     lost, and no band becomes a list of all its pairs.
@@ -212,7 +212,7 @@ def groups(docs: DataFrame) -> DataFrame:
     )
     pairs = shared.where(F.col("key") != F.col("least")).select(F.col("least").alias("a"), F.col("key").alias("b"))
     links = stage(_similar(pairs.distinct(), texts), "links")
-    settled = links.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
+    settled = components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
 
     grouped = stage(
         shared.join(settled, "key", "left").select("band", "key", F.coalesce("group", "key").alias("group")), "grouped"
