@@ -4,7 +4,9 @@ Every document is measured: length, characters that are symbols, repeated
 lines and repeated passages. Documents that fail the fixed minimum rules go.
 For the others, each language and source gets its own cutoffs from mergeable
 quantile sketches, because what is normal differs between them: a measure far
-outside the usual range of its group is a failure.
+outside the usual range of its group is a failure. A group that is mostly junk
+would call junk usual, so no cutoff lies far beyond what is usual for the sources
+of its language, or of the corpus, where large sources weigh no more than others.
 
 All of it runs in DataFrame functions. Measures are taken in one pass and
 kept, sketches are merged from group to language to corpus, and the verdicts
@@ -40,6 +42,14 @@ REACH = 4.0
 #: Groups with fewer documents take the cutoffs of their language, and
 #: languages with fewer those of the whole corpus.
 MIN_GROUP = 200
+#: A group's cutoff may lie this many times as far from the middle of all sources
+#: as their common cutoff does.
+SLACK = 2.0
+#: Quantiles that stand for a group among all sources; groups with fewer than
+#: MIN_GROUP documents have fewer.
+POINTS = 20
+#: Measures that depend on the script are only compared within a language.
+BY_LANGUAGE = frozenset(["word_length"])
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -144,12 +154,42 @@ def measure(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     )
 
 
+def _room(name: str, middle: Column, low: Column) -> Column:
+    return F.greatest(F.lit(LEAST_ROOM[name]), REACH * (middle - low))
+
+
+def _bounds(groups: DataFrame, by: list[str]) -> DataFrame:
+    """The highest cutoff that groups may have, per value of ``by``.
+
+    Every group is there with a few of its quantiles, so a source with very many
+    documents can't set the bound. There is none where one group makes up half.
+    """
+    names = list(LEAST_ROOM)
+    ranks = F.array(*(F.lit((i + 0.5) / POINTS) for i in range(POINTS)))
+    share = F.least(F.lit(POINTS), F.ceil(F.col("n") * POINTS / MIN_GROUP)).cast("int")
+    points = groups.select(
+        *by, share.alias("share"), *(F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in names)
+    ).select("*", F.explode(F.sequence(F.lit(0), F.col("share") - 1)).alias("i"))
+    place = F.floor((F.col("i") + 0.5) * POINTS / F.col("share")).cast("int")
+    usual = points.select(*by, "share", *(F.get(m, place).alias(m) for m in names)).groupBy(*by).agg(
+        (F.max("share") * 2 < F.count("*")).alias("fair"),
+        *(F.percentile_approx(m, [0.5, 0.1], 10000).alias(m) for m in names),
+    )
+
+    def bound(name: str) -> Column:
+        middle = F.col(name)[0]
+        return F.when(F.col("fair"), middle + SLACK * _room(name, middle, F.col(name)[1]))
+
+    return usual.select(*by, *(bound(m).alias(m) for m in names))
+
+
 def cutoffs(measured: DataFrame) -> DataFrame:
     """The highest usual value of every measure, per language and source.
 
     Quantile sketches are taken per group and merged into those of the
     language and of the corpus, which stand in for groups too small to judge
-    by. Documents that fail the minimum rules don't shape the cutoffs.
+    by. All are held to the bounds of their language, or else of the corpus.
+    Documents that fail the minimum rules don't shape the cutoffs.
     """
     names = list(LEAST_ROOM)
     everything = F.lit("").alias("corpus")
@@ -163,7 +203,14 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     languages = groups.groupBy("lang").agg(*merged).alias("l")
     corpus = groups.groupBy(everything).agg(*merged).alias("c")
     g = groups.select("*", everything).alias("g")
-    joined = g.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(corpus, "corpus")
+    language_bounds = _bounds(groups, ["lang"]).alias("lb")
+    corpus_bounds = _bounds(groups.select("*", everything), ["corpus"]).alias("cb")
+    joined = (
+        g.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang")))
+        .join(language_bounds, F.col("g.lang").eqNullSafe(F.col("lb.lang")))
+        .join(corpus, "corpus")
+        .join(corpus_bounds, "corpus")
+    )
 
     def cutoff(name: str) -> Column:
         sketch = (
@@ -173,7 +220,10 @@ def cutoffs(measured: DataFrame) -> DataFrame:
         )
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
         low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
-        return middle + F.greatest(F.lit(LEAST_ROOM[name]), REACH * (middle - low))
+        bound = F.col(f"lb.{name}")
+        if name not in BY_LANGUAGE:
+            bound = F.coalesce(bound, F.col(f"cb.{name}"))
+        return F.least(middle + _room(name, middle, low), bound)  # a missing bound doesn't count
 
     return stage(
         joined.select(F.col("g.lang"), F.col("g.source"), *(cutoff(m).alias(f"max_{m}") for m in names)),
