@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.common import text_of
+from landfall.llm.common import text_key, text_of
 from landfall.llm.words import hash_words, joined_bytes, row_ranges
 
 #: Different labelled texts the field is fitted to, as many of each label at most.
@@ -146,17 +147,27 @@ def fit(features: list[np.ndarray], labels: list[int]) -> Field:
     return Field(middle, spread, theta[:-4], theta[-4:].reshape(2, 2))
 
 
+def _training_texts(docs: DataFrame, labels: DataFrame) -> list[pa.Array]:
+    """Different texts of labels 0 and 1. They are chosen by their keys, so only the
+    chosen ones are moved."""
+    quality = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    keys = docs.select("doc_id", text_key().alias("key")).join(quality, "doc_id")
+    chosen = []
+    for label in (0, 1):
+        different = keys.where(F.col("quality") == label).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+        chosen += [(r["doc_id"], bytes(r["key"]), label) for r in different.orderBy("key").limit(TRAINING_DOCUMENTS).collect()]
+    wanted = docs.sparkSession.createDataFrame(chosen, "doc_id long, key binary, label int")
+    own = docs.join(F.broadcast(wanted), "doc_id").where(text_key() == F.col("key")).select("label", "key", "text").toArrow()
+    own = own.group_by(["label", "key"], use_threads=False).aggregate([("text", "first")]).sort_by([("label", "ascending"), ("key", "ascending")])
+    return [own.filter(pc.equal(own["label"], label))["text_first"].combine_chunks() for label in (0, 1)]
+
+
 def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Field | None:
     """Fit the field to labelled documents for which ``usable`` holds; None
     without documents of both labels."""
-    labelled = docs.where(usable).select("doc_id", text_of().alias("text")).join(
-        labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id"
-    )
+    texts_of = _training_texts(docs.where(usable).select("doc_id", text_of().alias("text")), labels)
     features, found = [], []
-    for label in (0, 1):
-        different = labelled.where(F.col("quality") == label).select("text").distinct()
-        one = different.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
-        texts = one.toArrow()["text"].combine_chunks()
+    for label, texts in enumerate(texts_of):
         for low, high in row_ranges(texts):
             rows, _, first = line_features(texts[low:high])
             features += [rows[a:b] for a, b in zip(first[:-1], first[1:])]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
+    byte_pairs,
     decontaminate,
     html_text,
     language_model,
@@ -21,6 +22,7 @@ from landfall.llm import (
     pieces,
     pii,
     quality_rules,
+    ranked_search,
     shards,
     token_files,
 )
@@ -121,3 +123,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     judged = quality_rules.judge(documents(spark, folder), carry=["doc_id"])
     return judged.select("row.doc_id", *(F.col(n).cast("long") if n[:2] == "n_" or n == "word_chars" else n for n in names))
+
+
+def byte_pair_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, and decode the ids again."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(documents(spark, folder).select("doc_id", "text"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "row.doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"))
