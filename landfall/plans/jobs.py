@@ -1,17 +1,17 @@
 """The three load jobs: marker, positional and header layouts.
 
-Each job has a ``read_*`` half returning the strictly typed rows as a lazy
-DataFrame, so a feed can be queried without being written, and an
-``ingest_*`` half that writes the rows as Avro (see
-:func:`landfall.sources.avro.write_avro` for the failure-safe overwrite).
+Each returns the strictly typed rows as a lazy DataFrame, so a feed can be queried
+without being written. :func:`landfall.sources.avro.write_avro` writes them; a job
+that fails keeps the target's earlier output.
 
 Strictness: a malformed, too narrow or undecodable record fails the whole
-job with an error naming the file and the text; the target then keeps its
-earlier output.
+job with an error naming the file and the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from landfall.functions.avro_schema import RecordSchema, resolve_schema
 from landfall.operators import header, line_records, markers, records, trim
 from landfall.operators.fields import with_tokens
 from landfall.operators.typing import apply_schema
-from landfall.sources.avro import WriteResult, write_avro
+from landfall.sources import text
 
 
 def _schema(spark: SparkSession, schema: str | RecordSchema) -> RecordSchema:
@@ -47,30 +47,6 @@ def read_marked(
     return apply_schema(parsed, s, align_side="right", keep=keep, text_col=line_col)
 
 
-def read_marked_records(
-    files: DataFrame,
-    schema: str | RecordSchema,
-    header_prefix: str = markers.HEADER_PREFIX,
-    trailer_prefix: str = markers.TRAILER_PREFIX,
-    delimiter: str = "|",
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Marker layout over whole records instead of physical lines: quoted
-    fields may span lines.  A file that cannot be cut fails the job."""
-    s = _schema(files.sparkSession, schema)
-    cut = records.cut_records(files, delimiter=delimiter)
-    cut = cut.withColumn(
-        "records",
-        F.when(F.col("records").isNotNull(), F.col("records")).otherwise(
-            F.raise_error(F.concat(F.lit("cannot cut records in "), F.col("path")))
-        ),
-    )
-    recs = cut.select("path", F.explode("records").alias("record"))
-    detail = markers.drop_marked(recs, header_prefix, trailer_prefix, "record")
-    parsed = with_tokens(detail, "record", "tokens", delimiter)
-    return apply_schema(parsed, s, align_side="right", keep=keep, text_col="record")
-
-
 def read_marked_line_records(
     lines: DataFrame,
     schema: str | RecordSchema,
@@ -173,77 +149,32 @@ def read_headered(
     return apply_schema(parsed, s, align_side=None, keep=keep)
 
 
-def ingest(
-    rows: DataFrame, target: str, mode: str = "overwrite", num_files: int | None = 1
-) -> WriteResult:
-    """Write typed rows of a load job to its Avro target."""
-    return write_avro(rows, target, mode=mode, num_files=num_files)
-
-
-def ingest_marked(
-    spark: SparkSession,
-    lines: DataFrame,
-    schema: str | RecordSchema,
-    target: str,
-    header_prefix: str = markers.HEADER_PREFIX,
-    trailer_prefix: str = markers.TRAILER_PREFIX,
-    mode: str = "overwrite",
-    num_files: int | None = 1,
-    delimiter: str = "|",
-) -> WriteResult:
-    s = _schema(spark, schema)
-    rows = read_marked(lines, s, header_prefix, trailer_prefix, delimiter)
-    return ingest(rows, target, mode, num_files)
-
-
-def ingest_positional(
-    spark: SparkSession,
-    files: DataFrame,
-    schema: str | RecordSchema,
-    target: str,
-    h: int = 0,
-    t: int = 0,
-    align: str = "left",
-    short_file: str = "keep",
-    mode: str = "overwrite",
-    num_files: int | None = 1,
-    delimiter: str = "|",
-) -> WriteResult:
-    s = _schema(spark, schema)
-    rows = read_positional(files, s, h, t, align, short_file, delimiter)
-    return ingest(rows, target, mode, num_files)
+def read_headered_files(
+    spark: SparkSession, paths: str | Sequence[str], schema: str | RecordSchema, delimiter: str = "|"
+) -> DataFrame:
+    """Header layout straight from text files of any size, which are read in parts;
+    see :func:`read_headered` for the rules."""
+    lines = text.scan_text_numbered_lines(spark, paths)
+    data = lines.where(~header.is_blank(F.col("line")) & (F.col("line_no") > F.col("head")))
+    return apply_schema(with_tokens(data, "line", "tokens", delimiter), _schema(spark, schema), align_side=None)
 
 
-def ingest_positional_lines(
+def read_positional_files(
     spark: SparkSession,
-    lines: DataFrame,
+    paths: str | Sequence[str],
     schema: str | RecordSchema,
-    target: str,
     h: int = 0,
     t: int = 0,
     align: str = "left",
     short_file: str = "keep",
-    mode: str = "overwrite",
-    num_files: int | None = 1,
-    delimiter: str = "|",
-) -> WriteResult:
-    s = _schema(spark, schema)
-    rows = read_positional_lines(lines, s, h, t, align, short_file, delimiter)
-    return ingest(rows, target, mode, num_files)
-
-
-def ingest_headered(
-    spark: SparkSession,
-    lines: DataFrame,
-    schema: str | RecordSchema,
-    target: str,
-    mode: str = "overwrite",
-    num_files: int | None = 1,
     delimiter: str = "|",
-) -> WriteResult:
-    s = _schema(spark, schema)
-    rows = read_headered(lines, s, delimiter)
-    return ingest(rows, target, mode, num_files)
+) -> DataFrame:
+    """Positional layout straight from text files of any size, which are read in parts
+    and trimmed by line; see :func:`read_positional_lines` for the rules."""
+    trim.check_counts(h, t, short_file)
+    lines = text.scan_text_numbered_lines(spark, paths).withColumnRenamed("line_no", "pos")
+    kept = with_tokens(trim.trim_records(lines, h, t, short_file), "line", "tokens", delimiter)
+    return apply_schema(kept, _schema(spark, schema), align_side=align)
 
 
 def apply_schema_of(

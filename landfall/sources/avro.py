@@ -8,7 +8,8 @@ Writes never leave a target half-replaced:
 
 * ``overwrite`` writes the new rows to a hidden staging folder next to the
   target and swaps it in only after every task succeeded, so a job that fails
-  on bad data keeps the earlier output.
+  on bad data keeps the earlier output. Readers never move anything; between
+  the two renames of a swap they read the earlier output where it lies.
 * ``append`` relies on Spark's commit protocol: task output is promoted only
   when the whole job commits, so a failed append adds nothing.
 """
@@ -27,11 +28,12 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def read_avro(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    storage.restore_replaced(spark, path)
+    """The rows of an Avro dataset. While an overwrite is under way, these are the
+    earlier ones."""
     reader = spark.read.format(AVRO_FORMAT)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(path)
+    return reader.load(storage.current(spark, path))
 
 
 def compact(df: DataFrame, num_files: int | None = 1) -> DataFrame:
@@ -86,36 +88,21 @@ def write_avro(
     number of rows written, counted while writing.
     """
     spark = df.sparkSession
-    storage.restore_replaced(spark, path)
     obs = Observation("landfall_write")
     out = compact(df, num_files).observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "append":
+        storage.restore_replaced(spark, path)
         _writer(out, avro_schema).mode("append").save(path)
     elif mode == "overwrite":
         staging = storage.sibling(path, "staging")
         try:
             _writer(out, avro_schema).mode("errorifexists").save(staging)
+            storage.swap_in(spark, staging, path)
         except Exception:
             storage.delete_own(spark, staging)
             raise
-        replaced = None
-        if storage.exists(spark, path):
-            replaced = storage.sibling(path, "replaced")
-            storage.rename(spark, path, replaced)
-        if not storage.rename(spark, staging, path):
-            if replaced:
-                storage.rename(spark, replaced, path)
-            raise OSError(f"could not move new output into {path}")
-        if replaced:
-            storage.delete_own(spark, replaced)
     else:
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     rows = obs.get.get("rows", 0)
     return WriteResult(path, int(rows))
 
-
-def write_and_read_back(
-    df: DataFrame, path: str, mode: str = "overwrite", num_files: int | None = 1
-) -> DataFrame:
-    write_avro(df, path, mode=mode, num_files=num_files)
-    return read_avro(df.sparkSession, path)

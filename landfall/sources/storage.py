@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,25 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    d = _jvm_path(spark, dst)
+    """Move ``src`` to ``dst``, or return False if there is something already."""
+    jvm = spark.sparkContext._jvm
+    s, d = _jvm_path(spark, src), _jvm_path(spark, dst)
+    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    # FileSystem.rename would move the folder into an existing one.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(s).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rules = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(s), fs.makeQualified(d), rules)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -61,14 +75,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Visible data files directly under ``folder`` (names not starting with
-    ``_`` or ``.``)."""
-    return [
-        n for n in list_names(spark, folder) if not n.startswith(("_", ".")) and n.endswith(suffix)
-    ]
-
-
 def sibling(path: str, tag: str) -> str:
     """A hidden sibling of ``path``, unique to this call, for staging."""
     base = path.rstrip("/")
@@ -76,15 +82,46 @@ def sibling(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex}" if parent else f".{name}.{tag}-{uuid.uuid4().hex}"
 
 
+def _replaced(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Copies of ``path`` that overwrites moved aside, by their numbers. Several are
+    left when writers stopped before cleaning up; the last one is the newest."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    prefix = f".{name}.replaced-"
+    numbers = [n[len(prefix):] for n in list_names(spark, parent or ".") if n.startswith(prefix)]
+    return sorted((int(n), f"{parent}/{prefix}{n}" if parent else f"{prefix}{n}") for n in numbers if n.isdecimal())
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where the output of ``path`` is now: at its place, or aside while an overwrite
+    is under way or was stopped. Nothing is moved."""
+    if not exists(spark, path) and (aside := _replaced(spark, path)):
+        return path if exists(spark, path) else aside[-1][1]
+    return path
+
+
 def restore_replaced(spark: SparkSession, path: str) -> None:
-    """Bring back the earlier output of ``path`` if an overwrite was stopped
-    after moving it aside and before moving the new one in."""
+    """Bring back the newest output of ``path`` if an overwrite was stopped after
+    moving it aside and before moving the new one in. For writers only: another
+    writer that is just there finds its place taken and fails."""
+    if not exists(spark, path) and (aside := _replaced(spark, path)):
+        rename(spark, aside[-1][1], path)
+
+
+def swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Put the finished folder ``staging`` in place of ``path``. If another writer gets
+    there first, the output stays as that one left it, and an error is raised."""
+    restore_replaced(spark, path)
+    replaced = None
     if exists(spark, path):
-        return
-    parent, _, name = path.rstrip("/").rpartition("/")
-    aside = [n for n in list_names(spark, parent or ".") if n.startswith(f".{name}.replaced-")]
-    if aside:
-        rename(spark, f"{parent}/{aside[-1]}" if parent else aside[-1], path)
+        number = max([n for n, _ in _replaced(spark, path)], default=0) + 1
+        parent, _, name = path.rstrip("/").rpartition("/")
+        replaced = f"{parent}/.{name}.replaced-{number:08d}" if parent else f".{name}.replaced-{number:08d}"
+        if not rename(spark, path, replaced):
+            raise OSError(f"another writer is replacing {path}")
+    if not rename(spark, staging, path):
+        raise OSError(f"another writer has written {path}")
+    if replaced:
+        delete_own(spark, replaced)
 
 
 def work_root(spark: SparkSession) -> str:

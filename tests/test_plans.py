@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from landfall.plans import jobs
@@ -77,7 +79,7 @@ def test_previous_output_returns_after_a_stop(spark, scratch):
 
     path = f"{scratch}/target"
     avro.write_avro(spark.range(3), path)
-    storage.rename(spark, path, storage.sibling(path, "replaced"))  # as if stopped between the two renames
+    storage.rename(spark, path, f"{scratch}/.{os.path.basename(path)}.replaced-00000001")  # as if stopped between the two renames
     assert avro.read_avro(spark, path).count() == 3
     avro.write_avro(spark.range(5), path)
     assert avro.read_avro(spark, path).count() == 5
