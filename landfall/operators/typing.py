@@ -15,7 +15,7 @@ TOO_NARROW = "too_narrow"
 BAD_VALUE = "bad_value"
 
 
-def _message(what: str, source: Column, text: Column) -> Column:
+def message(what: str, source: Column, text: Column) -> Column:
     return F.concat(
         F.lit(what + " in "),
         F.coalesce(source.cast("string"), F.lit("?")),
@@ -94,10 +94,10 @@ def apply_schema(
     keep = keep or []
     f = F.col(fields_col)
     src, txt = F.col(source_col), F.col(text_col)
-    checked = F.when(f.isNull(), F.raise_error(_message("malformed record", src, txt)))
+    checked = F.when(f.isNull(), F.raise_error(message("malformed record", src, txt)))
     if align_side is not None:
         checked = checked.when(
-            F.size(f) < schema.width, F.raise_error(_message("too few fields", src, txt))
+            F.size(f) < schema.width, F.raise_error(message("too few fields", src, txt))
         )
     checked = checked.otherwise(_kept_fields(f, schema, align_side))
     staged = df.select(*keep, src.alias("__src"), txt.alias("__txt"), checked.alias("__kept"))
@@ -118,7 +118,7 @@ def apply_schema(
         ok = v.isNotNull()
         if null_ok:
             ok = ok | t.isNull() | (t == "")
-        msg = _message(f"bad {name} value", F.col("__src"), F.col("__txt"))
+        msg = message(f"bad {name} value", F.col("__src"), F.col("__txt"))
         cols.append(dec.strict(v, ok, msg).alias(name))
     return staged.select(*keep, *cols)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions import decode as dec
 from landfall.operators import header, markers, records, trim
 from landfall.operators.fields import join_fields, keep_fields, with_fields
-from landfall.plans import catalog, delimited, feeds, jobs, quarantine, reports
+from landfall.plans import catalog, delimited, evolving, feeds, items, jobs, quarantine, reports
 from landfall.sources import storage, tables
 from landfall.functions.avro_schema import writer_schema
 from landfall.sources.avro import read_avro, write_avro
@@ -466,3 +466,53 @@ def feed_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_volume_daily(
         tables.deliveries(spark, folder), tables.feed_lines(spark, folder), tables.feed_files(spark, folder)
     )
+
+
+# ---- feeds that change over time ---------------------------------------------
+
+
+def _changing_lines(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
+    marked = tables.feed_layouts(spark, folder).where(F.col("layout") == "marker").select("feed").distinct()
+    lines = tables.change_lines(spark, folder) if lines is None else lines
+    return lines.join(F.broadcast(marked), "feed", "left_semi")
+
+
+def load_evolving_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All marker feeds under their newest schema, without resent files."""
+    layouts = evolving.check_layouts(tables.feed_layouts(spark, folder))
+    lines = _changing_lines(spark, folder)
+    originals = lines.join(reports.duplicate_line_files(lines).select("path"), "path", "left_anti")
+    rows = evolving.read_evolving(originals, layouts).select("feed", *layouts.newest.names)
+    target = f"{storage.new_run_folder(spark, 'load_evolving_feeds')}/out"
+    write_avro(rows, target, num_files=None, avro_schema=layouts.avro_schema, partition_by="feed")
+    loaded = read_avro(spark, target, schema=f"{layouts.newest.ddl()}, feed string")
+    return loaded.select("feed", *layouts.newest.names)
+
+
+def _item_changes(spark: SparkSession, folder: str) -> DataFrame:
+    layouts = evolving.check_layouts(tables.feed_layouts(spark, folder))
+    return evolving.read_evolving(_changing_lines(spark, folder), layouts)
+
+
+def merge_item_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current items, from a stored table into which all changes are merged."""
+    table = items.item_table(spark, f"{storage.new_run_folder(spark, 'merge_item_changes')}/items")
+    table.merge(_item_changes(spark, folder))
+    return items.current_items(table)
+
+
+def item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item's periods of validity."""
+    target = f"{storage.new_run_folder(spark, 'item_history')}/out"
+    write_avro(items.item_periods(_item_changes(spark, folder)), target, num_files=None)
+    return read_avro(spark, target)
+
+
+def stream_merge_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The current items, from a stored table that is updated as files land."""
+    from landfall.streaming import io, jobs as sjobs
+
+    run = storage.new_run_folder(spark, "stream_merge_items")
+    lines = _changing_lines(spark, folder, io.stream_table(spark, folder, "change_lines"))
+    layouts = evolving.check_layouts(tables.feed_layouts(spark, folder))
+    return sjobs.stream_item_changes(lines, layouts, f"{run}/items", f"{run}/checkpoint")

@@ -27,10 +27,12 @@ from landfall.sources import storage
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def read_avro(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def read_avro(spark: SparkSession, path: str, recursive: bool = False, schema: str | None = None) -> DataFrame:
     """The rows of an Avro dataset. While an overwrite is under way, these are the
     earlier ones."""
     reader = spark.read.format(AVRO_FORMAT)
+    if schema:
+        reader = reader.schema(schema)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.load(storage.current(spark, path))
@@ -66,8 +68,10 @@ class WriteResult:
     rows: int
 
 
-def _writer(df: DataFrame, avro_schema: str | None):
+def _writer(df: DataFrame, avro_schema: str | None, partition_by: str | None):
     w = df.write.format(AVRO_FORMAT)
+    if partition_by:
+        w = w.partitionBy(partition_by)
     if avro_schema:
         w = w.option("avroSchema", avro_schema)
     return w
@@ -79,24 +83,25 @@ def write_avro(
     mode: str = "overwrite",
     num_files: int | None = 1,
     avro_schema: str | None = None,
+    partition_by: str | None = None,
 ) -> WriteResult:
     """Write ``df`` as Avro container files under ``path``.
 
     ``num_files`` fixes the number of output files (``None``: one per task).
     ``avro_schema`` (JSON) keeps a record name, namespace and docs in the file
-    header; without it Spark names the record ``topLevelRecord``.  Returns the
-    number of rows written, counted while writing.
+    header; without it Spark names the record ``topLevelRecord``.  ``partition_by``
+    names a column by whose values the files are split.  Returns the number of rows written, counted while writing.
     """
     spark = df.sparkSession
     obs = Observation("landfall_write")
     out = compact(df, num_files).observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "append":
         storage.restore_replaced(spark, path)
-        _writer(out, avro_schema).mode("append").save(path)
+        _writer(out, avro_schema, partition_by).mode("append").save(path)
     elif mode == "overwrite":
         staging = storage.sibling(path, "staging")
         try:
-            _writer(out, avro_schema).mode("errorifexists").save(staging)
+            _writer(out, avro_schema, partition_by).mode("errorifexists").save(staging)
             storage.swap_in(spark, staging, path)
         except Exception:
             storage.delete_own(spark, staging)

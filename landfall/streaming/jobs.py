@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_schema import RecordSchema
-from landfall.plans import jobs, quarantine, reports
+from landfall.plans import items, jobs, quarantine, reports
+from landfall.plans.evolving import Layouts, read_evolving
 from landfall.sources.avro import AVRO_FORMAT, read_avro
 from landfall.sources.catalog import FeedSpec, list_feeds
 from landfall.functions.avro_schema import resolve_schema
@@ -107,3 +108,16 @@ def stream_trailer_check(
     run_available(lines.writeStream.foreachBatch(from_lines), f"{checkpoint}/lines")
     run_available(files.writeStream.foreachBatch(from_files), f"{checkpoint}/files")
     return read_batches(spark, verdicts, fmt="parquet")
+
+
+def stream_item_changes(lines: DataFrame, layouts: Layouts, table: str, checkpoint: str) -> DataFrame:
+    """Merge change files into the stored item table as they land, and return the
+    current items. Each batch is one run of the table, so a batch that is repeated
+    after a restart changes nothing."""
+    stored = items.item_table(lines.sparkSession, table)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        stored.merge(read_evolving(df, layouts), batch_id)
+
+    run_available(lines.writeStream.foreachBatch(batch), checkpoint)
+    return items.current_items(stored)

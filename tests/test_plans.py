@@ -67,10 +67,10 @@ def test_scans_are_spread_only_when_asked(spark, sf001):
 
 
 def test_errors_name_the_whole_text(spark):
-    from landfall.operators.typing import _message
+    from landfall.operators.typing import message
 
     text = "x" * 2000 + "end"
-    row = spark.range(1).select(_message("bad value", F.lit("f"), F.lit(text)).alias("m")).first()
+    row = spark.range(1).select(message("bad value", F.lit("f"), F.lit(text)).alias("m")).first()
     assert row["m"].endswith(text)
 
 
