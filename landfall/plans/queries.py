@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions import decode as dec
 from landfall.operators import header, markers, records, trim
 from landfall.operators.fields import join_fields, keep_fields, with_fields
-from landfall.plans import catalog, delimited, evolving, feeds, items, jobs, quarantine, reports
+from landfall.plans import catalog, delimited, evolving, feeds, items, jobs, landing, posts, quarantine, replay, reports
 from landfall.sources import storage, tables
 from landfall.functions.avro_schema import writer_schema
 from landfall.sources.avro import read_avro, write_avro
@@ -516,3 +516,33 @@ def stream_merge_items(spark: SparkSession, folder: str) -> DataFrame:
     lines = _changing_lines(spark, folder, io.stream_table(spark, folder, "change_lines"))
     layouts = evolving.check_layouts(tables.feed_layouts(spark, folder))
     return sjobs.stream_item_changes(lines, layouts, f"{run}/items", f"{run}/checkpoint")
+
+
+# ---- whole landing runs --------------------------------------------------------
+
+
+def load_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide on every file, load the good ones, and tell what became of each."""
+    run = storage.new_run_folder(spark, "load_landing_zone")
+    return landing.load_landing_zone(
+        spark, tables.feed_lines(spark, folder), tables.feed_files(spark, folder), tables.feed_specs(spark, folder),
+        f"{run}/out", f"{run}/quarantine", f"{run}/work",
+    )
+
+
+def consolidate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """All post feeds as one dataset of distinct posts, split by posting day."""
+    days = posts.PostDays(spark, f"{storage.new_run_folder(spark, 'consolidate_posts')}/posts")
+    days.add(tables.feed_lines(spark, folder), tables.feed_specs(spark, folder))
+    return days.read()
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the header feeds with a quarantine, then replay it with ints as longs."""
+    run, specs = storage.new_run_folder(spark, "replay_quarantine"), tables.feed_specs(spark, folder)
+    quarantine.quarantine_headered(
+        spark, tables.feed_lines(spark, folder), specs, f"{run}/out", f"{run}/quarantine", f"{run}/work"
+    )
+    old = specs.where(F.col("layout") == "header").select("feed", "schema_json").collect()
+    corrected = {r["feed"]: replay.with_longs(r["schema_json"]) for r in old}
+    return replay.replay_headered(spark, specs, corrected, f"{run}/out", f"{run}/quarantine", f"{run}/replay")

@@ -84,13 +84,16 @@ def write_avro(
     num_files: int | None = 1,
     avro_schema: str | None = None,
     partition_by: str | None = None,
+    mark: str | None = None,
 ) -> WriteResult:
     """Write ``df`` as Avro container files under ``path``.
 
     ``num_files`` fixes the number of output files (``None``: one per task).
     ``avro_schema`` (JSON) keeps a record name, namespace and docs in the file
     header; without it Spark names the record ``topLevelRecord``.  ``partition_by``
-    names a column by whose values the files are split.  Returns the number of rows written, counted while writing.
+    names a column by whose values the files are split.  An overwrite can leave an empty file
+    ``_<mark>`` in the folder, which comes into place together with the rows and tells
+    a job that starts again what it has done.  Returns the number of rows written, counted while writing.
     """
     spark = df.sparkSession
     obs = Observation("landfall_write")
@@ -102,6 +105,8 @@ def write_avro(
         staging = storage.sibling(path, "staging")
         try:
             _writer(out, avro_schema, partition_by).mode("errorifexists").save(staging)
+            if mark:
+                storage.write_small_text(spark, f"{staging}/_{mark}", "")
             storage.swap_in(spark, staging, path)
         except Exception:
             storage.delete_own(spark, staging)
