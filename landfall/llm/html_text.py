@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landfall.llm.common import stage
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _RAW = frozenset("script style noscript template textarea title svg math iframe object select button".split())
@@ -31,7 +31,7 @@ _CONTAINERS = frozenset(
     "html head body main article section div nav aside header footer form table tbody td ul ol dl figure fieldset dialog".split()
 )
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th thead tfoot pre blockquote hr figcaption address caption center".split())
-_SKIPPED_TAGS = frozenset("head nav aside header footer form fieldset dialog".split())
+_SKIPPED_TAGS = frozenset("head nav aside header footer dialog".split())
 #: Containers that hold whole pages or articles. Their names tell what else is
 #: on the page, not what they are.
 _NEVER_SKIPPED = frozenset("html body main article".split())
@@ -43,11 +43,14 @@ PARAGRAPH = 80
 #: Words in classes and ids of parts that aren't the article.
 _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|"
-    r"respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_\d-])",
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|replies|"
+    r"respond|sidebar|signup|sponsor|sponsored|subscribe|toolbar)(?:$|[\s_\d-])",
     re.IGNORECASE,
 )
 
+#: Words that name such parts, but sections of articles too; the part's text decides.
+_DOUBTFUL_NAMES = re.compile(r"(?:^|[\s_-])(?:related|share|sharing|social|widget)(?:$|[\s_\d-])", re.IGNORECASE)
+
 
 class Block(NamedTuple):
     """A run of text between block tags, and the containers that hold it."""
@@ -55,6 +58,26 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int  # characters in links
+    doubtful: tuple[int, ...]  # forms and doubtful parts that hold it
+
+
+def _is_paragraph(block: Block) -> bool:
+    return len(block.text) - 2 * block.linked >= PARAGRAPH
+
+
+def _without_doubtful(found: list[Block], forms: set[int]) -> list[Block]:
+    """Leave out forms, unless they hold more of the page's paragraphs than there are
+    outside, and doubtful parts with more other text than paragraphs."""
+    inside: dict[int, int] = defaultdict(int)
+    free = 0
+    for block in found:
+        size = len(block.text)
+        paragraph = _is_paragraph(block)
+        free += size * (paragraph and not forms.intersection(block.doubtful))
+        for part in block.doubtful:
+            inside[part] += size * paragraph if part in forms else size if paragraph else -size
+    out = {part for part, size in inside.items() if size <= (free if part in forms else 0)}
+    return [block for block in found if not out.intersection(block.doubtful)]
 
 
 def blocks(page: str) -> list[Block]:
@@ -65,7 +88,9 @@ def blocks(page: str) -> list[Block]:
 
 def _blocks(page: str, by_name: bool) -> list[Block]:
     found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, generalised name, whether it is skipped
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, generalised name, whether it is skipped, doubtful parts
+    forms: set[int] = set()
+    n_doubtful = 0
     parts: list[str] = []
     linked = link = 0
     position = 0
@@ -94,11 +119,15 @@ def _blocks(page: str, by_name: bool) -> list[Block]:
         if parts:
             clean = " ".join(html.unescape("".join(parts)).split())
             if clean:
-                found.append(Block(tuple(name for _, name, _ in stack), clean, linked))
+                found.append(Block(tuple(s[1] for s in stack), clean, linked, stack[-1][3] if stack else ()))
         parts, linked = [], 0
+        if stack and stack[-1][0] == "head":  # its end can be left out
+            stack.pop()
+            if tag == "head":
+                continue
         if tag in _CONTAINERS:
             if closing:
-                if any(t == tag for t, _, _ in stack):
+                if any(s[0] == tag for s in stack):
                     while stack.pop()[0] != tag:
                         pass
             elif not attributes.endswith("/"):
@@ -106,10 +135,16 @@ def _blocks(page: str, by_name: bool) -> list[Block]:
                 named = by_name and tag not in _NEVER_SKIPPED and bool(_SKIPPED_NAMES.search(names))
                 skipped = bool(stack and stack[-1][2]) or tag in _SKIPPED_TAGS or named
                 general = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).lower().split()))])
-                stack.append((tag, general, skipped))
+                doubtful = stack[-1][3] if stack else ()
+                if tag in ("form", "fieldset") or by_name and tag not in _NEVER_SKIPPED and _DOUBTFUL_NAMES.search(names):
+                    n_doubtful += 1
+                    doubtful += (n_doubtful,)
+                    if tag == "form":
+                        forms.add(n_doubtful)
+                stack.append((tag, general, skipped, doubtful))
     if parts and (clean := " ".join(html.unescape("".join(parts)).split())):
-        found.append(Block(tuple(name for _, name, _ in stack), clean, linked))
-    return found
+        found.append(Block(tuple(s[1] for s in stack), clean, linked, stack[-1][3] if stack else ()))
+    return _without_doubtful(found, forms)
 
 
 def _whole(path: tuple[str, ...]) -> tuple[str, ...]:
