@@ -368,12 +368,16 @@ def sample_feed_records(
 ) -> DataFrame:
     """A seeded sample of a marker feed's loaded rows.
 
-    A hash of the seed and the row decides, so the same rows are chosen however
-    many tasks read them; equal rows are chosen together.
+    A hash of the seed and the line's place in its file decides, so the same rows are
+    chosen however many tasks read them. All lines are loaded first, so a bad one fails
+    the job whether it is chosen or not.
     """
-    rows = ingest_marked(spark, folder, feed)
-    chance = F.pmod(F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in rows.columns)), F.lit(1 << 53))
-    return rows.where(chance < F.lit(int(fraction * (1 << 53))))
+    spec = feeds.spec_of(spark, folder, feed)
+    loaded = f"{storage.new_run_folder(spark, 'sample_feed_records')}/out"
+    write_avro(feeds.read_feed(spark, folder, spec, keep=["path", "byte_offset"]), loaded, num_files=None)
+    chance = F.pmod(F.xxhash64(F.lit(seed), "path", "byte_offset"), F.lit(1 << 53))
+    rows = read_avro(spark, loaded).where(chance < F.lit(int(fraction * (1 << 53))))
+    return rows.drop("path", "byte_offset")
 
 
 # ---- delivery-driven loads ---------------------------------------------------
