@@ -137,14 +137,3 @@ def trim_lines_by_column(
         drop = drop.join(long_files.select(path_col), path_col, "left_semi")
     drop = bounded_broadcast(drop, [path_col])
     return lines.join(drop, [path_col, order_col], "left_anti")
-
-
-def line_positions(
-    lines: DataFrame, path_col: str = "path", order_col: str = "byte_offset"
-) -> DataFrame:
-    """``pos`` and ``n`` for every line (rank within its file and the file's
-    line count).  This needs a full sort per file; prefer :func:`trim_lines`
-    when only trimming is wanted."""
-    w = Window.partitionBy(path_col).orderBy(order_col)
-    counts = lines.groupBy(path_col).agg(F.count(F.lit(1)).alias("n"))
-    return lines.withColumn("pos", F.row_number().over(w) - 1).join(counts, path_col)

@@ -123,41 +123,6 @@ def apply_schema(
     return staged.select(*keep, *cols)
 
 
-def classify(
-    df: DataFrame,
-    schema: RecordSchema,
-    fields_col: str = "fields",
-    align_side: str | None = "right",
-    raw: bool = False,
-) -> DataFrame:
-    """Lenient typing: every input column, one typed column per schema field
-    (null when it does not decode) and ``reason``/``field`` saying why a row
-    would fail a strict load (both null for good rows).
-
-    Reasons: ``malformed`` (the split failed), ``too_narrow`` (fewer than N
-    fields, aligned layouts only) and ``bad_value`` with ``field`` naming the
-    first schema field, in order, that does not decode.
-    """
-    f = F.col(fields_col)
-    staged = df.withColumn("__kept", _kept_fields(f, schema, align_side))
-    decoded = _decoded(schema, F.col("__kept"), align_side is None, raw)
-    first_bad = F.lit(None).cast("string")
-    for name, _, valid in reversed(decoded):
-        first_bad = F.when(~valid, F.lit(name)).otherwise(first_bad)
-    reason = (
-        F.when(f.isNull(), F.lit(MALFORMED))
-        .when(F.col("__kept").isNull(), F.lit(TOO_NARROW))
-        .when(first_bad.isNotNull(), F.lit(BAD_VALUE))
-    )
-    field = F.when(f.isNotNull() & F.col("__kept").isNotNull(), first_bad)
-    return staged.select(
-        *df.columns,
-        *[value.alias(name) for name, value, _ in decoded],
-        reason.alias("reason"),
-        field.alias("field"),
-    )
-
-
 def typed_columns(
     schema: RecordSchema, kept: Column, header_rules: bool = False, raw: bool = True
 ) -> list[Column]:
@@ -194,8 +159,10 @@ def classify_by_row_schema(
     :func:`schema_arrays`), so one pass serves feeds with different schemas.
 
     Adds ``kept`` (the aligned fields, or all fields under header rules;
-    raw tokens when ``raw``), ``reason`` and ``field`` with the meanings of
-    :func:`classify`.  ``align_col`` holds ``"left"`` or ``"right"`` per row;
+    raw tokens when ``raw``), and ``reason`` and ``field`` saying why a strict load
+    would fail: ``malformed`` (the split failed), ``too_narrow`` (fewer fields than the
+    schema, aligned layouts only) or ``bad_value`` with the first such field; null for
+    good rows.  ``align_col`` holds ``"left"`` or ``"right"`` per row;
     ``None`` means the header rules (bind by position; empty or missing
     fields are null).  ``max_width`` (the widest schema) unrolls the field
     checks into scalar expressions that run in generated code.

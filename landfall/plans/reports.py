@@ -16,6 +16,7 @@ from landfall.functions import decode as dec
 from landfall.functions.avro_schema import schema_columns
 from landfall.operators import header, markers, records
 from landfall.operators.fields import with_fields
+from landfall.operators.typing import schema_arrays
 from landfall.sources.storage import bounded_broadcast
 
 _DIGITS = r"^[0-9]+\z"
@@ -45,28 +46,29 @@ def decode_error_counts(lines: DataFrame, specs: DataFrame, delimiter: str = "|"
     feed: how many data lines carry a non-empty value for the field, and how
     many of those a strict load would reject.
 
-    Each line is paired with its feed's schema fields (the per-feed schema
-    table is broadcast; it is as small as the catalog), so one plan serves
-    feeds with different schemas.
+    Each line is paired with its feed's schema (the per-feed table is broadcast; it is
+    as small as the catalog), and all fields are counted in one aggregate per feed.
     """
     fields = _supported_fields(specs, "header").select(
-        "feed", "position", F.col("name").alias("field"), "spark_type"
-    )
-    hdr = lines.join(
-        F.broadcast(specs.where(F.col("layout") == "header").select("feed")), "feed", "left_semi"
-    )
-    data = with_fields(header.skip_header(hdr).select("feed", "line"), "line", "fields", delimiter)
-    data = data.where(F.col("fields").isNotNull())
-    per = data.join(F.broadcast(fields), "feed").select(
-        "feed", "field", "position", "spark_type", F.get(F.col("fields"), F.col("position")).alias("t")
-    )
-    present = F.col("t").isNotNull() & (F.col("t") != "")
-    invalid = present & ~dec.valid_as(F.col("t"), F.col("spark_type"))
-    counts = per.groupBy("feed", "field").agg(
-        F.count_if(present).alias("present"), F.count_if(invalid).alias("invalid")
+        "feed", "position", F.col("name").alias("field"), "spark_type", "name", "optional"
+    )
+    width = fields.agg(F.max("position")).first()[0]
+    width = 0 if width is None else width + 1
+    data = lines.join(F.broadcast(fields.select("feed").distinct()), "feed", "left_semi")
+    data = with_fields(header.skip_header(data).select("feed", "line"), "line", "fields", delimiter)
+    data = data.where(F.col("fields").isNotNull()).join(F.broadcast(schema_arrays(fields)), "feed")
+    data = data.select("feed", "_types", *(F.get("fields", i).alias(f"t{i}") for i in range(width)))
+    counted = []
+    for i in range(width):
+        text, kind = F.col(f"t{i}"), F.get("_types", i)
+        present = kind.isNotNull() & text.isNotNull() & (text != "")
+        invalid = present & ~dec.valid_as(text, kind)
+        counted.append(F.struct(F.lit(i).alias("position"), F.count_if(present).alias("present"), F.count_if(invalid).alias("invalid")))
+    counts = data.groupBy("feed").agg(F.array(*counted).alias("c")).select("feed", F.inline("c")) if width else fields.select(
+        "feed", "position", F.lit(0).alias("present"), F.lit(0).alias("invalid")
     )
     return (
-        fields.join(counts, ["feed", "field"], "left")
+        fields.join(counts, ["feed", "position"], "left")
         .select(
             "feed",
             "field",
