@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from landfall.llm.common import stage, text_key, text_of
 from landfall.llm.components import components
@@ -34,6 +33,8 @@ BANDS = 30
 PLACES = 5
 BLOCK = 500
 POINTS = 1000
+#: A text is sent out once for so many of its pairs.
+PAIRS = 1000
 STRIDE = np.array([GOLDEN])  # as an array, so that products wrap around silently
 
 
@@ -116,11 +117,17 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose shingle multisets are similar enough."""
-    a = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+    """The pairs whose shingle multisets are similar enough. The pairs of a text that has
+    very many are dealt out over copies of it, so that they don't meet in one task."""
+    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS).cast("int").alias("copies")).where(F.col("copies") > 1)
+    copies = F.coalesce("copies", F.lit(1))
+    a = texts.withColumnsRenamed({"key": "a", "text": "text_a"}).join(many, "a", "left")
+    a = a.select("a", "text_a", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    b = texts.withColumnsRenamed({"key": "b", "text": "text_b"})
     return (
-        pairs.join(a, "a")
+        pairs.join(many, "a", "left")
+        .select("a", "b", F.pmod(F.hash("b"), copies).alias("copy"))
+        .join(a, ["a", "copy"])
         .join(b, "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_similarities, "a binary, b binary, s double")
@@ -198,20 +205,19 @@ def groups(docs: DataFrame) -> DataFrame:
     lost, and no band becomes a list of all its pairs.
     """
     texts = docs.select(text_key().alias("key"), text_of().alias("text"))
-    ordered = Window.partitionBy("band").orderBy("key")
-    shared = stage(
-        texts.mapInArrow(_bands, "band long, key binary")
-        .distinct()
-        .select("band", "key", F.first("key").over(ordered).alias("least"), F.lead("key").over(ordered).alias("next"))
-        .where((F.col("key") != F.col("least")) | F.col("next").isNotNull())
-        .select("band", "key", "least"),
-        "shared-bands",
-    )
-    texts = stage(
-        texts.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts"
+    bands = stage(texts.mapInArrow(_bands, "band long, key binary"), "bands")
+    several = stage(
+        bands.groupBy("band")
+        .agg(F.min("key").alias("least"), F.max("key").alias("most"))
+        .where(F.col("least") != F.col("most"))
+        .select("band", "least"),
+        "bands-of-several",
     )
+    shared = stage(bands.join(several, "band").select("band", "key", "least").distinct(), "shared-bands")
+    # Copies of a text go before the join, which would bring them together.
+    texts = stage(texts.dropDuplicates(["key"]).join(shared.select("key").distinct(), "key"), "candidate-texts")
     pairs = shared.where(F.col("key") != F.col("least")).select(F.col("least").alias("a"), F.col("key").alias("b"))
-    links = stage(_similar(pairs.distinct(), texts), "links")
+    links = stage(_similar(stage(pairs.distinct(), "pairs"), texts), "links")
     settled = components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
 
     grouped = stage(
