@@ -27,6 +27,8 @@ from landfall.llm.common import stage, text_of
 from landfall.llm.words import GOLDEN, hash_words, mix, row_ranges
 
 BLOCK_BYTES = 8 << 20
+#: One part of the counts for so many blocks, so that parts don't grow with the input.
+PART_BLOCKS = 8
 #: One in so many training texts is left out while the mixture is found.
 LEFT_OUT = 8
 LEARN, LEFT, SCORE_ONLY = 0, 1, 2  # what a block's texts are for
@@ -219,12 +221,12 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     unknown.
     """
     spark = docs.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     left = F.pmod(F.xxhash64(text_of()), F.lit(LEFT_OUT)) == 0
     use = F.when(~F.coalesce(learn, F.lit(False)), SCORE_ONLY).when(left, LEFT).otherwise(LEARN)
     blocks = stage(
         docs.select("doc_id", text_of().alias("text"), use.cast("int").alias("use")).mapInArrow(_pack, BLOCKS), "text-blocks"
     )
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // PART_BLOCKS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
