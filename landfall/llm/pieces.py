@@ -40,8 +40,9 @@ from landfall.llm.lattice import Lattice
 
 MARK = "▁"  # stands for a space in pieces
 BEST = 3
-#: Words that a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words that a task remembers; beyond that it starts anew. Longer words than SHORT are
+#: kept for the texts at hand only: without spaces, a word can be a whole paragraph.
+REMEMBERED, SHORT = 400_000, 64
 
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -89,6 +90,7 @@ class Vocabulary:
             self.scores[i] = score
         self.lattice = Lattice(self.pieces, self.bytes, self.lowest)
         self.words: dict[str, tuple[bytes, float, float]] = {}
+        self.long: list[str] = []
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of a word with their scores, best first."""
@@ -194,12 +196,15 @@ class Vocabulary:
                 parts.append([w[1:] for w in _WORD.findall(" " + text)])  # a word takes all spaces before it
             else:
                 parts.append(text.split(" ") if text else [])
+        for word in self.long:
+            self.words.pop(word, None)
         used = set().union(*parts)
         new = used.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
             self.words.clear()
             new = used
         self._learn(sorted(new))
+        self.long = [w for w in new if len(w) > SHORT]
         return map(self._encode, parts)
 
     def _encode(self, parts: list[str]) -> tuple[bytes, float, list[dict]]:

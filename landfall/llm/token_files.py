@@ -30,8 +30,9 @@ from landfall.llm.common import stage, text_of
 
 SEQUENCE = 2048
 BATCH = 128  # sequences
-#: Encoded words a task remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+#: Encoded words a task remembers; beyond that it starts anew. Longer words than SHORT
+#: are not kept: without spaces, a word can be a whole paragraph.
+REMEMBERED, SHORT = 1_000_000, 64
 
 _SPACE = "\t\n\v\f\r \x85\xa0                　"
 #: White space and the word after it. Byte-level tokenizers never join a word
@@ -76,7 +77,9 @@ class _Known(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         ids = self.encoder.tokenizer.encode(self.before + part, add_special_tokens=False).ids
-        self[part] = found = np.array(ids, self.encoder.dtype).tobytes()
+        found = np.array(ids, self.encoder.dtype).tobytes()
+        if len(part) <= SHORT:
+            self[part] = found
         return found
 
 
