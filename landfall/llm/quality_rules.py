@@ -39,8 +39,8 @@ LEAST_ROOM = {
 #: Cutoffs lie this many times the distance from the middle to the lower tenth
 #: (for measures that only matter when high) above the middle.
 REACH = 4.0
-#: Groups with fewer documents take the cutoffs of their language, and
-#: languages with fewer those of the whole corpus.
+#: With so many documents, a group's own cutoff counts as much as its language's, and a
+#: language's as much as the corpus's. With more it counts for more.
 MIN_GROUP = 200
 #: A group's cutoff may lie this many times as far from the middle of all sources
 #: as their common cutoff does.
@@ -187,8 +187,8 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     """The highest usual value of every measure, per language and source.
 
     Quantile sketches are taken per group and merged into those of the
-    language and of the corpus, which stand in for groups too small to judge
-    by. All are held to the bounds of their language, or else of the corpus.
+    language and of the corpus, whose cutoffs count for more the smaller a
+    group is. All are held to the bounds of their language, or else of the corpus.
     Documents that fail the minimum rules don't shape the cutoffs.
     """
     names = list(LEAST_ROOM)
@@ -213,17 +213,17 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     )
 
     def cutoff(name: str) -> Column:
-        sketch = (
-            F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{name}"))
-            .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{name}"))
-            .otherwise(F.col(f"c.{name}"))
-        )
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
+        def usual(of: str) -> Column:
+            middle, low = (F.kll_sketch_get_quantile_double(f"{of}.{name}", F.lit(q)) for q in (0.5, 0.1))
+            return middle + _room(name, middle, low)
+
+        def blend(of: str, wider: Column) -> Column:
+            return wider + (usual(of) - wider) * F.col(f"{of}.n") / (F.col(f"{of}.n") + MIN_GROUP)
+
         bound = F.col(f"lb.{name}")
         if name not in BY_LANGUAGE:
             bound = F.coalesce(bound, F.col(f"cb.{name}"))
-        return F.least(middle + _room(name, middle, low), bound)  # a missing bound doesn't count
+        return F.least(blend("g", blend("l", usual("c"))), bound)  # a missing bound doesn't count
 
     return stage(
         joined.select(F.col("g.lang"), F.col("g.source"), *(cutoff(m).alias(f"max_{m}") for m in names)),
