@@ -61,6 +61,13 @@ def test_classification_across_feeds_stays_in_generated_code(spark, sf001):
     assert "lambdafunction" not in plan and "BatchEvalPython" not in plan
 
 
+def test_whole_files_are_read_and_cut_once(spark, sf001):
+    from landfall.plans import quarantine
+
+    files, specs = tables.feed_files(spark, sf001), tables.feed_specs(spark, sf001)
+    assert _plan(quarantine.classify_positional(files, specs)).count("content:string") == 1
+
+
 def test_scans_are_spread_only_when_asked(spark, sf001):
     assert "Exchange" not in _plan(tables.feed_lines(spark, sf001))
     assert "RoundRobinPartitioning(5)" in _plan(tables.feed_lines(spark, sf001, tasks=5))
