@@ -87,8 +87,7 @@ class DeliveryLoader:
         d = self.deliveries
         if cutoff is not None:
             d = d.where(F.col("arrived_at") <= F.lit(cutoff))
-        landed = self.lines.select("path").distinct()
-        return d.groupBy("path").agg(F.max("arrived_at").alias("delivered_at")).join(landed, "path", "left_semi")
+        return d.groupBy("path").agg(F.max("arrived_at").alias("delivered_at"))
 
     def _drop_superseded(self) -> None:
         """Rewrite batches holding rows of paths loaded again later."""
@@ -121,6 +120,12 @@ class DeliveryLoader:
             todo = delivered.join(last, "path", "left").where(
                 F.col("loaded_at").isNull() | (F.col("delivered_at") > F.col("loaded_at"))
             ).select("path", "delivered_at")
+        # The log tells which files are new; only the range of their paths is read.
+        first, last = todo.agg(F.min("path"), F.max("path")).first()
+        if first is None:
+            return 0
+        lines = self.lines.where(F.col("path").between(first, last))
+        todo = todo.join(lines.select("path").distinct(), "path", "left_semi")
         existing = _batches(self.spark, self.target) + _batches(self.spark, self.ledger)
         b = (max(existing) if existing else 0) + 1
         # Fix the run's file list first: the rows and the ledger entry are
@@ -132,7 +137,7 @@ class DeliveryLoader:
         todo = self.spark.read.schema(_LEDGER_SCHEMA).parquet(pending)
         if todo.limit(1).count() == 0:
             return 0
-        src = self.lines.join(storage.bounded_broadcast(todo.select("path"), ["path"]), "path", "left_semi")
+        src = lines.join(storage.bounded_broadcast(todo.select("path"), ["path"]), "path", "left_semi")
         rows = jobs.read_marked(
             src, self.schema, self.spec.header_prefix, self.spec.trailer_prefix,
             self.spec.delimiter or "|", keep=["path"],
