@@ -4,9 +4,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.plans import jobs
-from landfall.sources import text
+from landfall.sources import tables, text
 
 SCHEMA = '{"type": "record", "name": "r", "fields": [{"name": "a", "type": "long"}, {"name": "b", "type": ["null", "string"]}]}'
 
@@ -73,3 +74,13 @@ def test_a_bad_line_names_its_file(spark, scratch):
     write(scratch, {"bad.psv": ["id|name", "1|x", "two|y"]})
     with pytest.raises(Exception, match="bad.psv: two|y"):
         jobs.read_headered_files(spark, scratch, SCHEMA).collect()
+
+
+def test_scans_are_spread_evenly_without_a_sort_in_memory(spark, scratch, capsys):
+    spark.range(5000, numPartitions=1).selectExpr("id % 7 as a", "id as b").write.parquet(f"{scratch}/t")
+    rows = tables.spread(spark.read.parquet(f"{scratch}/t"), 5)
+    rows.explain()
+    assert "RoundRobinPartitioning" not in capsys.readouterr().out  # Spark sorts rows before these
+    counts = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert [n for _, n in counts] == [1000] * 5
+    assert sorted(r["b"] for r in rows.collect()) == list(range(5000))
