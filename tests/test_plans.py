@@ -70,7 +70,7 @@ def test_whole_files_are_read_and_cut_once(spark, sf001):
 
 def test_scans_are_spread_only_when_asked(spark, sf001):
     assert "Exchange" not in _plan(tables.feed_lines(spark, sf001))
-    assert "RoundRobinPartitioning(5)" in _plan(tables.feed_lines(spark, sf001, tasks=5))
+    assert ", 5) as int)), 5), REPARTITION_BY_NUM" in _plan(tables.feed_lines(spark, sf001, tasks=5))
 
 
 def test_errors_name_the_whole_text(spark):
